@@ -16,7 +16,7 @@ from hsledger.functions.text import chapter_key, chapter_of_url, compose_code, d
 from hsledger.operators import hierarchy as hier
 from hsledger.operators import outline as ol
 from hsledger.plans.dimensions import schedule_chapters
-from hsledger.sources.tables import broadcast_if_small, read_table
+from hsledger.sources.tables import broadcast_if_small, durable, read_table
 
 # Schedule editions (year, month) of the landed corpus, and the folder every page path hangs off.
 EDITIONS = ((2010, 1), (2017, 4), (2020, 1), (2022, 1), (2024, 7))
@@ -113,7 +113,8 @@ def spread_levels_by_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repaired_outline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ol.repaired_outline(outline_rows(spark, tables_dir))
+    """The repaired outline of every landed page, materialised once because several branches read it."""
+    return durable(ol.repaired_outline(outline_rows(spark, tables_dir)))
 
 
 def header_lookup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +277,7 @@ def build_commodity_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     manifest = edition_manifest(spark).select("year", "month", "url")
     pages = _pages(spark, tables_dir).join(broadcast_if_small(manifest.select("url")), "url", "left_semi")
-    outline = ol.repaired_outline(ol.extract_outline_rows(pages))
+    outline = durable(ol.repaired_outline(ol.extract_outline_rows(pages)))
     flat = hier.flatten_outline(outline)
     with_edition = flat.join(broadcast_if_small(manifest), "url")
     lines = broadcast_if_small(first_chapter_lines(read_table(spark, tables_dir, "chapter_sections")))

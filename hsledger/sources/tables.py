@@ -55,3 +55,21 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; durable output needs a shared folder")
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan (for example
+    the repaired tariff outline, which feeds both leaves and header lookups),
+    so the expensive steps before it run once and a lost executor re-reads the
+    checkpoint instead of recomputing them.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise RuntimeError("spark.checkpoint.dir is not set; durable intermediates need a shared folder")
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
