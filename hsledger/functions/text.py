@@ -26,9 +26,26 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters Python's str.isspace() treats as white space: ASCII controls and
+# space, the information separators, NEL, no-break space, ogham space, the
+# U+2000 spaces, line and paragraph separators, narrow no-break space, medium
+# mathematical space and the ideographic space.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def ustrip(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (U+3000 and no-break space included)."""
-    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing Unicode white space (U+3000 and no-break space included); no regex."""
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
+
+
+def is_ascii_digits(c: Column | str) -> Column:
+    """True for a non-empty text made only of ASCII digits; null for null."""
+    c = col_of(c)
+    return (F.length(c) > 0) & (F.translate(c, ASCII_DIGITS, "") == "")
 
 
 def depth(c: Column | str) -> Column:
@@ -51,8 +68,18 @@ def code_prefix(c: Column | str, n: int) -> Column:
 
 
 def token(c: Column | str, index: int) -> Column:
-    """0-based token of a '_'-separated label, null when the label has fewer tokens."""
-    return F.get(F.split(col_of(c), "_"), index)
+    """0-based token of a '_'-separated label, null when the label has fewer tokens.
+
+    The first two tokens, which the labels use, are cut with plain string
+    functions rather than a regular-expression split.
+    """
+    c = col_of(c)
+    if index == 0:
+        return F.substring_index(c, "_", 1)
+    if index == 1:
+        rest = F.substring_index(F.substring_index(c, "_", 2), "_", -1)
+        return F.when(F.instr(c, "_") > 0, rest)
+    return F.get(F.split(c, "_"), index)
 
 
 def chapter_of_url(url: Column | str) -> Column:
@@ -77,13 +104,15 @@ def value_number(value: Column | str) -> Column:
     Surrounding white space is removed and thousands separators deleted; the
     result counts only if it is then a non-empty run of ASCII digits.
     """
-    cleaned = F.regexp_replace(ustrip(value), ",", "")
-    return F.when(cleaned.rlike("^[0-9]+$"), cleaned.try_cast("bigint"))
+    cleaned = F.translate(ustrip(value), ",", "")
+    return F.when(is_ascii_digits(cleaned), cleaned.try_cast("bigint"))
 
 
 def is_whole_number(text: Column | str) -> Column:
     """True when the text, trimmed, is an optionally signed run of ASCII digits."""
-    return F.coalesce(ustrip(text).rlike("^[+-]?[0-9]+$"), F.lit(False))
+    t = ustrip(text)
+    unsigned = F.when(t.startswith("+") | t.startswith("-"), F.substring(t, 2, 1 << 30)).otherwise(t)
+    return F.coalesce(is_ascii_digits(unsigned), F.lit(False))
 
 
 def whole_number(text: Column | str) -> Column:

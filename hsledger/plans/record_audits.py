@@ -34,10 +34,16 @@ HAVING count(DISTINCT fetch_id) >= 2
 
 
 def restated_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record keys delivered by two or more fetches, and whether the later fetches changed the value."""
+    """Record keys delivered by two or more fetches, and whether the later fetches changed the value.
+
+    Distinct fetches and values are counted from sets that hold one entry per
+    distinct fetch or value of the key, so a key's state stays bounded by its
+    deliveries, and the aggregation is partial on the map side without the
+    row expansion that several distinct counts would need.
+    """
     per_key = _records(spark, tables_dir).groupBy(*rec.RECORD_KEY).agg(
-        F.countDistinct("fetch_id").alias("fetches"),
-        (F.countDistinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("distinct_values"),
+        F.size(F.collect_set("fetch_id")).cast("bigint").alias("fetches"),
+        (F.size(F.collect_set("value")) + F.max(F.col("value").isNull().cast("int"))).cast("bigint").alias("distinct_values"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
