@@ -70,6 +70,14 @@ def export_value_by_region_month(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+# Export amount and amount records per month and destination (null included), as the streaming totals keep them.
+STREAM_MONTHLY_TOTALS_SQL = f"""
+WITH r AS ({RECORD_VIEW_SQL})
+SELECT year, month, country, sum(number) AS amount_total, count(*) AS records
+FROM r WHERE measure = '金額' GROUP BY ALL
+"""
+
+
 EXPORT_VALUE_BY_CHAPTER_YEAR_SQL = f"""
 WITH r AS ({RECORD_VIEW_SQL})
 SELECT year, substr(cat01_code, 1, 2) AS chapter, sum(number) AS amount_total,
