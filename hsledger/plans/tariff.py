@@ -245,8 +245,13 @@ def edition_page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("year", "month", "chapter", "url", F.col("fetched_at").isNotNull().alias("landed"), "fetched_at")
 
 
+def edition_missing_chapters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per schedule edition, how many and which chapter pages have no good landed fetch."""
+    return editions_missing_chapters(edition_page_manifest(spark, tables_dir))
+
+
 def editions_missing_chapters(manifest: DataFrame) -> DataFrame:
-    """Per edition, the chapters without a good landed page (empty editions are complete)."""
+    """Per edition, the chapters without a good landed page (complete editions have no row)."""
     missing = manifest.where(~F.col("landed"))
     return missing.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("missing"), F.array_sort(F.collect_list("chapter")).alias("chapters")
