@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hsledger.functions.text import token, ustrip
 from hsledger.operators import records as rec
-from hsledger.sources.tables import broadcast_if_small, read_table
+from hsledger.sources.tables import dimension, read_table
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from hsledger.functions.text import chapter_key, chapter_of_url, compose_code, d
 from hsledger.operators import hierarchy as hier
 from hsledger.operators import outline as ol
 from hsledger.plans.dimensions import schedule_chapters
-from hsledger.sources.tables import broadcast_if_small, durable, read_table
+from hsledger.sources.tables import dimension, durable, read_table
 
 # Schedule editions (year, month) of the landed corpus, and the folder every page path hangs off.
 EDITIONS = ((2010, 1), (2017, 4), (2020, 1), (2022, 1), (2024, 7))
@@ -204,7 +204,7 @@ def attach_chapter_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section and chapter names of every landed page, from the first matching line of the chapter table."""
     pages = _pages(spark, tables_dir).where(F.col("status") == 200).select("url").distinct()
     pages = pages.withColumn("chapter", chapter_of_url("url"))
-    lines = broadcast_if_small(first_chapter_lines(read_table(spark, tables_dir, "chapter_sections")))
+    lines = dimension(first_chapter_lines(read_table(spark, tables_dir, "chapter_sections")))
     return pages.join(lines, "chapter", "left").select("url", "chapter", *CHAPTER_COLUMNS)
 
 
@@ -281,11 +281,11 @@ def build_commodity_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     page order for export.
     """
     manifest = edition_manifest(spark).select("year", "month", "url")
-    pages = _pages(spark, tables_dir).join(broadcast_if_small(manifest.select("url")), "url", "left_semi")
+    pages = _pages(spark, tables_dir).join(dimension(manifest.select("url")), "url", "left_semi")
     outline = durable(ol.repaired_outline(ol.extract_outline_rows(pages)))
     flat = hier.flatten_outline(outline)
-    with_edition = flat.join(broadcast_if_small(manifest), "url")
-    lines = broadcast_if_small(first_chapter_lines(read_table(spark, tables_dir, "chapter_sections")))
+    with_edition = flat.join(dimension(manifest), "url")
+    lines = dimension(first_chapter_lines(read_table(spark, tables_dir, "chapter_sections")))
     master = with_edition.join(lines, "chapter", "left")
     return master.select(
         "year", "month", *CHAPTER_COLUMNS, "hs_code", *hier.MASTER_LEVELS, "unit2", "url", "row_pos"

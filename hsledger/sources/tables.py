@@ -6,7 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Landed tables this library reads, each stored as ``<name>.parquet`` in one folder.
 TABLES = (
@@ -20,11 +19,6 @@ TABLES = (
     "stat_responses",
 )
 
-# Dimension tables are broadcast only while they stay under this many rows;
-# beyond it the join falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
@@ -58,14 +52,15 @@ def spread(df: DataFrame, hash_columns: tuple[str, ...]) -> DataFrame:
     return df
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven under ``row_limit``.
+def dimension(df: DataFrame) -> DataFrame:
+    """A dimension side of a join, left to Spark's size-checked broadcast.
 
-    The count reads at most ``row_limit + 1`` rows, so the check stays cheap even
-    when the table is large; a large table is returned unhinted and joined by shuffle.
+    Spark broadcasts a join side only when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+    that against the actual size at run time; a larger side is joined by
+    sort-merge instead. No hint is added, so a dimension that grows past the
+    threshold is never forced into memory, and no separate counting job runs.
     """
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
     return df
 
 
