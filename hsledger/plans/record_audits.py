@@ -395,12 +395,11 @@ FROM r WHERE fetched_at = latest
 def latest_fetch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current state of every record: a later fetch of a record key replaces earlier values.
 
-    The landed records are merged into an empty target with ``merge_latest``;
-    the same merge applied to an existing target and a new delivery gives the
-    state after that delivery, and merging the same input twice changes nothing.
+    The landed records are merged as a first load with ``merge_latest``; the
+    same merge applied to an existing target and a new delivery gives the state
+    after that delivery, and merging the same input twice changes nothing
+    (``upsert_into`` persists each merge as a new table version).
     """
     from hsledger.operators.upsert import merge_latest
 
-    records = _records(spark, tables_dir)
-    empty = spark.createDataFrame([], records.schema)
-    return merge_latest(empty, records)
+    return merge_latest(None, _records(spark, tables_dir))

@@ -55,3 +55,26 @@ def test_report_matches_sql(spark, mid_dir, odd_dir, which, query, sql):
     result = query(spark, tables_dir)
     expected = duck_rows(sql, tables_dir)
     assert_same_rows(result, expected)
+
+
+def test_upsert_is_idempotent_and_order_free(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from hsledger.operators.upsert import upsert_into
+    from hsledger.sources.tables import read_table
+
+    records = read_table(spark, odd_dir, "stat_records")
+    early = records.where(F.col("fetched_at") < "2020-06-01")
+    late = records.where(~(F.col("fetched_at") < "2020-06-01") | F.col("fetched_at").isNull())
+    expected = duck_rows(audits.LATEST_FETCH_UPSERT_SQL, odd_dir)
+
+    forward = str(tmp_path / "forward")
+    upsert_into(spark, forward, early)
+    upsert_into(spark, forward, late)
+    once = upsert_into(spark, forward, late)
+    assert_same_rows(spark.read.parquet(once).select(*records.columns), expected)
+
+    backward = str(tmp_path / "backward")
+    upsert_into(spark, backward, late)
+    out = upsert_into(spark, backward, early)
+    assert_same_rows(spark.read.parquet(out).select(*records.columns), expected)
