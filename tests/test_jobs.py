@@ -228,3 +228,17 @@ def test_imputation_covers_unpaired_amounts(spark, mid_dir):
     out = learning.impute_missing_quantity(spark, mid_dir)
     assert out.count() > 0
     assert out.where(F.col("predicted_quantity").isNull()).count() == 0
+
+
+def test_monthly_run_equals_backfill_month(spark, mid_dir, tmp_path):
+    out = str(tmp_path / "monthly")
+    assert backfill.run_month(spark, mid_dir, out, 2016, 1).count() == 0
+    year, month = duck_rows("SELECT year, month FROM stat_records GROUP BY ALL ORDER BY count(*) DESC LIMIT 1", mid_dir)[0]
+    got = backfill.run_month(spark, mid_dir, out, year, month)
+    expected = duck_rows(
+        f"SELECT * FROM ({record_audits.TRADE_REPORT_FROM_RECORDS_SQL}) t WHERE year = {year} AND month = {month}", mid_dir
+    )
+    assert expected
+    assert_same_rows(got, expected)
+    with pytest.raises(ValueError):
+        backfill.run_month(spark, mid_dir, out, 2019, 13)
