@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hsledger.functions.text import chapter_key, chapter_of_url, compose_code, depth, is_leaf
 from hsledger.operators import hierarchy as hier
 from hsledger.operators import outline as ol
-from hsledger.plans.dimensions import schedule_chapters
+from hsledger.plans.dimensions import CHAPTER_KEY_NORMALIZE_SQL
 from hsledger.sources.tables import dimension, durable, read_table
 
 # Schedule editions (year, month) of the landed corpus, and the folder every page path hangs off.
@@ -200,6 +200,17 @@ def first_chapter_lines(chapters: DataFrame) -> DataFrame:
     return first.select("chapter", "c.*")
 
 
+ATTACH_CHAPTER_SECTIONS_SQL = f"""
+WITH p AS (
+    SELECT DISTINCT url, nullif(regexp_extract(url, '(.{{2}})\\.htm', 1), '') AS chapter FROM tariff_pages WHERE status = 200
+),
+k AS (SELECT c.*, n.chapter_key FROM chapter_sections c JOIN ({CHAPTER_KEY_NORMALIZE_SQL}) n USING (line_no)),
+f AS (SELECT *, row_number() OVER (PARTITION BY chapter_key ORDER BY line_no) AS r FROM k)
+SELECT p.url, p.chapter, f.section_no, f.section_name, f.chapter_no, f.chapter_name
+FROM p LEFT JOIN f ON f.chapter_key = p.chapter AND f.r = 1
+"""
+
+
 def attach_chapter_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section and chapter names of every landed page, from the first matching line of the chapter table."""
     pages = _pages(spark, tables_dir).where(F.col("status") == 200).select("url").distinct()

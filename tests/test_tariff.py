@@ -392,3 +392,11 @@ def test_asof_matches_dense_spine(spark, mid_dir):
     via_spine = need.join(spine, ["url", "key"], "left").select("url", "row_pos", F.col("label").alias("level4"))
     got = asof.join(need.select("url", "row_pos"), ["url", "row_pos"]).select("url", "row_pos", "level4")
     assert_same_rows(got, [tuple(r) for r in via_spine.collect()])
+
+
+@pytest.mark.parametrize("which", ["mid", "odd"])
+def test_attach_chapter_sections_matches_sql(spark, mid_dir, odd_dir, which):
+    from .conftest import duck_rows
+
+    d = mid_dir if which == "mid" else odd_dir
+    assert_same_rows(tariff.attach_chapter_sections(spark, d), duck_rows(tariff.ATTACH_CHAPTER_SECTIONS_SQL, d))
