@@ -53,10 +53,6 @@ def depth(c: Column | str) -> Column:
     return F.length(F.regexp_extract(col_of(c), f"^{DEPTH_MARK}*", 0))
 
 
-def strip_depth_marks(c: Column | str) -> Column:
-    return F.regexp_replace(col_of(c), f"^{DEPTH_MARK}+", "")
-
-
 def compose_code(code6: Column | str, code3: Column | str) -> Column:
     """Heading code followed by the statistical suffix with every '.' removed; null if either is null."""
     return F.translate(F.concat(col_of(code6), col_of(code3)), ".", "")

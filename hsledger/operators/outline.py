@@ -103,10 +103,6 @@ def extract_outline_rows(pages: DataFrame) -> DataFrame:
     return cells.where(~F.coalesce(caption, F.lit(False)))
 
 
-def with_depth(rows: DataFrame, source: str = "description", name: str = "depth") -> DataFrame:
-    return rows.withColumn(name, depth(source))
-
-
 def depth_cap(rows: DataFrame) -> DataFrame:
     """Drop rows at or below the chapter's depth cap (chapter 72: six or more dashes)."""
     cap = profile_value("max_depth")
