@@ -102,7 +102,7 @@ def page_rows(content: bytes) -> list[list[str]]:
     """The cell texts of every ``tr`` of one page.
 
     A single regular-expression pass tokenizes the page; the same open-element
-    rules as ``reference_rows`` build rows and cells.
+    rules as ``stdlib_rows`` build rows and cells.
     """
     text = content.decode(PAGE_ENCODING, errors="replace")
     rows: list[list[list[str]]] = []
@@ -159,7 +159,7 @@ def page_rows(content: bytes) -> list[list[str]]:
     return [[html.unescape("".join(parts)).strip() for parts in row] for row in rows]
 
 
-def reference_rows(content: bytes) -> list[list[str]]:
+def stdlib_rows(content: bytes) -> list[list[str]]:
     """``page_rows`` written with the standard library's HTML parser; slower, kept to cross-check the fast path."""
     collector = _RowCollector()
     collector.feed(content.decode(PAGE_ENCODING, errors="replace"))

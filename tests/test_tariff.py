@@ -17,7 +17,7 @@ from hsledger.operators import outline as ol
 from hsledger.operators.quality import master_quality_report
 from hsledger.plans import tariff
 from hsledger.sources.tables import table_path
-from hsledger.sources.tariff_html import page_rows, reference_rows
+from hsledger.sources.tariff_html import page_rows, stdlib_rows
 
 from .conftest import assert_same_rows
 
@@ -43,7 +43,7 @@ def model_outline(tables_dir):
     pages = {}
     for url, r in best.items():
         rows = []
-        for pos, cells in enumerate(reference_rows(r["content"])):
+        for pos, cells in enumerate(stdlib_rows(r["content"])):
             if pos < 5:
                 continue
             c = (list(cells) + [None] * 5)[:5]
@@ -126,7 +126,7 @@ def landed(request, mid_dir, odd_dir):
 def test_fast_parser_matches_standard_parser(landed):
     d, _ = landed
     for r in pq.read_table(table_path(d, "tariff_pages")).to_pylist():
-        assert page_rows(r["content"]) == reference_rows(r["content"]), r["url"]
+        assert page_rows(r["content"]) == stdlib_rows(r["content"]), r["url"]
 
 
 def test_extract_outline_rows(spark, landed):
