@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,17 +65,26 @@ def dimension(df: DataFrame) -> DataFrame:
     return df
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's checkpoint directory for one run's durable output.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The folder for durable intermediates: the session's ``spark.checkpoint.dir``.
 
-    The location comes from ``spark.checkpoint.dir``; the session must set it.
+    A cluster must name a shared folder there. Only a local-mode session that
+    leaves it unset gets a fresh scratch folder of its own (as tests do); on a
+    cluster an unset setting is an error, never a machine-local fallback.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; durable output needs a shared folder")
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
+    if spark.sparkContext.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="hsledger-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", base)
+        return base
+    raise RuntimeError("spark.checkpoint.dir is not set; durable output needs a shared folder")
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the checkpoint folder for one run's durable output."""
+    return os.path.join(checkpoint_base(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def durable(df: DataFrame) -> DataFrame:
@@ -88,8 +98,5 @@ def durable(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError("spark.checkpoint.dir is not set; durable intermediates need a shared folder")
-        sc.setCheckpointDir(base)
+        sc.setCheckpointDir(checkpoint_base(spark))
     return df.checkpoint(eager=True)
