@@ -139,13 +139,12 @@ def _stored(df: DataFrame) -> DataFrame:
 
 
 def _members(keys: DataFrame) -> DataFrame:
-    """(key, node, first, n) for the keys that several nodes share: the key's smallest node and its number of nodes.
+    """(key, node, n) for the keys that several nodes share, with the number of rows that have the key.
 
     ``keys`` holds (key, node). Most keys belong to one node and end in the first grouping.
     """
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key", "first")
-    members = durable(keys.join(shared, "key").distinct())
-    return members.join(members.groupBy("key").agg(F.count("*").alias("n")), "key")
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n")).where("first < last")
+    return _stored(keys.join(shared.select("key", "n"), "key").distinct())
 
 
 def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -179,12 +178,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def link_sets(docs: DataFrame, rows: DataFrame, percent: int = 75) -> DataFrame:
     """All links (a, b) between nodes needed to connect similar sets; ``rows`` is the stored result of ``sketched``."""
     keys = rows.where("id IS NOT NULL").select("node", F.explode("keys").alias("key"))
-    pairs, poor = _candidates(durable(_members(keys)))
+    pairs, poor = _candidates(_members(keys))
     pairs, poor = durable(pairs), durable(poor)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(poor).distinct()
     one_each = rows.join(wanted, "node").groupBy("node").agg(F.min("id").alias("id"))
-    sets = _stored(_sets(docs.join(one_each, "id").select("node", "text")).dropDuplicates(["node"]))
-    links = [_verified(pairs, sets, percent)]
+    sets = _stored(_sets(docs.join(one_each, "id").select("node", "text")))
 
     def full(batches):
         for batch in batches:
@@ -194,25 +192,31 @@ def link_sets(docs: DataFrame, rows: DataFrame, percent: int = 75) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("node"), _lists(*again)], ["node", "keys"])
 
     fuller = _stored(sets.join(poor, "node").mapInArrow(full, "node long, keys array<long>"))
-    members = durable(_members(fuller.select("node", F.explode("keys").alias("key"))))
-    pairs, poor = _candidates(members)
-    links.append(_verified(pairs, sets, percent))
-    links = durable(links[0].union(links[1]))
-    return _link_hot(members.where(F.col("n") > HOT).join(poor, "node").select("key", "node"), links, sets, percent)
+    members = _members(fuller.select("node", F.explode("keys").alias("key")))
+    more_pairs, poor = _candidates(members)
+    links = durable(_verified(pairs.union(more_pairs).distinct(), sets, percent))
+    poor = durable(poor)
+    return _link_hot(members.where(F.col("n") > HOT).join(poor, "node").select("key", "node"), links, _stored(sets.join(poor, "node")), percent)
 
 
 def _link_hot(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Adds links between members of hot keys, comparing each with one member per key and round."""
-    members = durable(members)
+    members = durable(members.join(sets.select("node", F.size("shingles").alias("size")).distinct(), "node"))
     turn = 0
     while not members.isEmpty():
         groups = components(links).withColumnRenamed("component", "group")
-        known = members.join(groups, "node", "left").select("key", "node", F.coalesce("group", "node").alias("group"))
+        known = members.join(groups, "node", "left").select("key", "node", "size", F.coalesce("group", "node").alias("group"))
         # The first round compares with few nodes, which connects near copies; later ones with another node for each key.
-        order = F.xxhash64("node") if turn == 0 else F.xxhash64("node", "key", F.lit(turn))
-        best = F.min(F.struct(order.alias("order"), F.col("node"), F.col("group")))
-        one = known.groupBy("key").agg(best.alias("one")).select("key", F.col("one.node").alias("other"), F.col("one.group").alias("other_group"))
-        pairs = known.join(one, "key").where("group != other_group").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        order = F.xxhash64("node", F.col("key") if turn else F.lit(0), F.lit(turn))
+        best = F.min(F.struct(order.alias("order"), F.col("node"), F.col("group"), F.col("size")))
+        one = known.groupBy("key").agg(best.alias("one"))
+        alike = 100 * F.least("size", "one.size") >= percent * F.greatest("size", "one.size")
+        pairs = (
+            known.join(one, "key")
+            .where((F.col("group") != F.col("one.group")) & alike)
+            .select(F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b"))
+            .distinct()
+        )
         new = durable(_verified(pairs, sets, percent))
         if turn and new.isEmpty():
             break
