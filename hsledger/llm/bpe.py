@@ -45,7 +45,7 @@ PYTHON_ONLY_SPACE = re.compile("[\x1c-\x1f]")
 WORD_END = "\n"
 NEVER = 1 << 60
 # Words whose encoding a process remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def byte_letters() -> list[str]:

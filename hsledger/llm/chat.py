@@ -107,6 +107,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     return formatted.select("conv_id", "formatted", "loss_runs", parse_turns(F.col("formatted")).alias("turns")).select(
         "conv_id",
         "formatted",
+        "loss_runs",
         F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"),
         F.array_join(F.transform(F.filter(inside, lambda x: x["length"] > 0), lambda x: x["text"]), "").alias("loss_text"),
     )

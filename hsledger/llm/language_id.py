@@ -35,7 +35,7 @@ WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 15
 SEQUENCE_WORDS = 48
 # Words whose scores a process remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 # Text labelled at once: each step of the chain serves all texts of a piece.
 PIECE_BYTES = 8_000_000
 
@@ -124,7 +124,7 @@ class LanguageField:
         """For each text, the probability of every language for every word."""
         words = [words_of(t) for t in texts]
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        if not lengths.sum():
+        if not lengths.sum() or not self.languages:
             return [np.empty((0, len(self.languages)))] * len(texts)
         filled = lengths > 0
         found, _ = posteriors(self.word_scores([w for x in words for w in x]), lengths[filled], self.transitions)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hsledger.llm.rows import packed, text_or_empty, unpacked
-from hsledger.sources.tables import table_path
+from hsledger.sources.tables import durable, table_path
 
 BINS = 24
 # Documents less likely to be good than this go. Under one half, as a lost good document costs more than a kept bad one.
@@ -131,7 +131,9 @@ def score_quality(
         .agg((F.avg("label") >= 0.5).cast("int").alias("good"))
     )
     content = text_or_empty(text)
+    # A few numbers per labelled document, read by every count below.
     labelled = docs.select(F.col(doc_id).alias("id"), F.array(*measures(content)).alias("bins"), *(c.alias(n) for n, c in at.items())).join(verdicts, "id")
+    labelled = durable(labelled)
     evidence = _bin_evidence(labelled)
     base, posteriors = site_posteriors(labelled, names)
     scored = packed(docs, bins=F.array(*measures(content)), **at)
