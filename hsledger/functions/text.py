@@ -87,7 +87,7 @@ def chapter_of_url(url: Column | str) -> Column:
 def chapter_key(chapter_no: Column | str) -> Column:
     """'第3類' and '第３類' give '03', '第72類' gives '72'; any other text passes through unchanged."""
     c = col_of(chapter_no)
-    pattern = f"^第([0-9{FULLWIDTH_DIGITS}]+)類$"
+    pattern = rf"^第([0-9{FULLWIDTH_DIGITS}]+)類\z"
     digits = F.translate(F.regexp_extract(c, pattern, 1), FULLWIDTH_DIGITS, ASCII_DIGITS)
     number = F.regexp_replace(digits, "^0+(?=[0-9])", "")
     padded = F.when(F.length(number) < 2, F.lpad(number, 2, "0")).otherwise(number)

@@ -37,7 +37,7 @@ CHECK_DEPTH = "-が{d}つではない"
 CHECK_CODE = "桁数が9桁ではない"
 CHECK_GAP = "データ間抜け"
 
-CODE_PATTERN = r"(?U)^\d{9}$"
+CODE_PATTERN = r"(?U)^\d{9}\z"
 
 
 def quality_checks() -> list[tuple[str, str, F.Column]]:

@@ -76,11 +76,11 @@ def value_text_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(value.isNull(), "null")
         .when(value == "", "empty")
         .when(value == "-", "dash")
-        .when(trimmed.rlike("^[0-9]+$"), "padded")
-        .when(trimmed.rlike("^[0-9]+(,[0-9]+)+$"), "separator")
+        .when(trimmed.rlike(r"^[0-9]+\z"), "padded")
+        .when(trimmed.rlike(r"^[0-9]+(,[0-9]+)+\z"), "separator")
         .otherwise("other")
     )
-    odd = _records(spark, tables_dir).where(value.isNull() | ~value.rlike("^[0-9]+$"))
+    odd = _records(spark, tables_dir).where(value.isNull() | ~value.rlike(r"^[0-9]+\z"))
     return odd.groupBy("year", cls.alias("class")).agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -104,8 +104,9 @@ def late_fetch_report(spark: SparkSession, tables_dir: str, max_days: int = 90)
         F.min("fetched_at").alias("combo_first")
     )
     first = per_combo.withColumn("fetched_at", F.min("combo_first").over(Window.partitionBy("fetch_id")))
-    month_end = F.add_months(F.make_date("year", "month", F.lit(1)), 1).cast("timestamp")
-    seconds = F.col("fetched_at").cast("double") - month_end.cast("double")
+    # Counted from the epoch, so that months end at midnight UTC in any session time zone.
+    month_end = F.unix_date(F.add_months(F.make_date("year", "month", F.lit(1)), 1)) * 86400
+    seconds = F.col("fetched_at").cast("double") - month_end
     days_late = F.floor(seconds / 86400).cast("int")
     return (
         first.withColumn("days_late", days_late)

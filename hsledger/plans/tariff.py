@@ -18,7 +18,7 @@ from hsledger.operators import outline as ol
 from hsledger.plans.dimensions import CHAPTER_KEY_NORMALIZE_SQL
 from hsledger.sources.tables import dimension, durable, read_table
 
-# Schedule editions (year, month) of the landed corpus, and the folder every page path hangs off.
+# Schedule editions (year, month) that the page manifest asks for, and the folder every page path hangs off.
 EDITIONS = ((2010, 1), (2017, 4), (2020, 1), (2022, 1), (2024, 7))
 SCHEDULE_BASE_URL = "https://schedule.example.invalid/exp/"
 
@@ -235,7 +235,7 @@ def page_path(year, month, chapter):
 
 def edition_manifest(spark: SparkSession, editions=EDITIONS, base_url: str = SCHEDULE_BASE_URL) -> DataFrame:
     """Every chapter page each edition needs: ``year``, ``month``, ``chapter``, ``url``."""
-    eds = spark.createDataFrame(list(editions), "year INT, month INT")
+    eds = editions if isinstance(editions, DataFrame) else spark.createDataFrame(list(editions), "year INT, month INT")
     chapters = F.transform(
         F.filter(F.sequence(F.lit(1), F.lit(97)), lambda c: c != 77), lambda c: F.format_string("%02d", c)
     )
@@ -243,6 +243,16 @@ def edition_manifest(spark: SparkSession, editions=EDITIONS, base_url: str = SCH
     return manifest.withColumn("url", F.concat(F.lit(base_url), page_path(F.col("year"), F.col("month"), F.col("chapter"))))
 
 
+def landed_editions(pages: DataFrame, base_url: str = SCHEDULE_BASE_URL) -> DataFrame:
+    """``year`` and ``month`` of every edition that a landed page's folder names; a folder without a month is January's."""
+    folder = F.when(F.startswith("url", F.lit(base_url)), F.substring("url", len(base_url) + 1, 7))
+    month = F.regexp_extract(folder, r"^[0-9]{4}_([0-9]+)", 1)
+    editions = pages.where(folder.rlike("^[0-9]{4}[_/]")).select(
+        F.substring(folder, 1, 4).cast("int").alias("year"), F.when(month == "", 1).otherwise(month.try_cast("int")).alias("month")
+    )
+    return editions.distinct()
+
+
 def edition_page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chapter pages each edition needs, whether a good fetch of each was landed, and when."""
     good = (
@@ -286,13 +296,14 @@ def page_fetch_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_commodity_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly nine-digit commodity master of every landed edition.
 
-    Pages are those of the edition manifest with a good fetch; each leaf gets
+    Editions are read off the landed pages' folders, so a new one needs no setting; each leaf gets
     its six levels and its chapter's section and chapter names (first line of
     the chapter table; none gives nulls). ``url`` and ``row_pos`` keep the
     page order for export.
     """
-    manifest = edition_manifest(spark).select("year", "month", "url")
-    pages = _pages(spark, tables_dir).join(dimension(manifest.select("url")), "url", "left_semi")
+    landed = _pages(spark, tables_dir)
+    manifest = edition_manifest(spark, landed_editions(landed)).select("year", "month", "url")
+    pages = landed.join(dimension(manifest.select("url")), "url", "left_semi")
     outline = durable(ol.repaired_outline(ol.extract_outline_rows(pages)))
     flat = hier.flatten_outline(outline)
     with_edition = flat.join(dimension(manifest), "url")

@@ -20,37 +20,14 @@ TABLES = (
     "stat_responses",
 )
 
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-# Fact tables read row by row, with well-spread columns to hash them on when
-# a scan yields too few partitions (see ``spread``).
-SPREAD_COLUMNS = {"stat_records": ("cat01_code", "customs", "country_label")}
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a landed table; record tables whose files split too little are spread over the cores."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if name in SPREAD_COLUMNS:
-        df = spread(df, SPREAD_COLUMNS[name])
-    return df
-
-
-def spread(df: DataFrame, hash_columns: tuple[str, ...]) -> DataFrame:
-    """Hash-partition ``df`` over the cluster's cores when its scan yields fewer partitions than cores.
-
-    A landed file written as one row group is read by one task, which would
-    leave every later row-wise step on one core. Large inputs made of many
-    files already scan with enough partitions and are returned unchanged, so
-    this adds no shuffle at scale. Only the columns a query needs cross the
-    exchange, since column pruning passes through it; hashing (rather than
-    round-robin) needs no sort to keep the exchange deterministic on retry.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *hash_columns)
-    return df
+    """Read a landed table."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def dimension(df: DataFrame) -> DataFrame:
