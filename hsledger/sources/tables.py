@@ -64,6 +64,27 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_base(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder under the checkpoint folder, and read again.
+
+    Like ``durable``, this cuts the lineage, with less disk: columns are
+    compressed, and the shuffle files behind the table are freed as soon as it
+    is written. A job of many such steps then needs the local disk of its
+    largest step, not of all steps together.
+    """
+    spark = df.sparkSession
+    path, before = shared_dir(spark, purpose), spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 
