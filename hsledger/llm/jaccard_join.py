@@ -42,7 +42,7 @@ from hsledger.llm.batches import pieces
 from hsledger.llm.components import components
 from hsledger.llm.rows import text_or_empty
 from hsledger.llm.shingles import mixed, shingle_sets
-from hsledger.sources.tables import durable, shared_dir, table_path
+from hsledger.sources.tables import table_path, written
 
 # Segments shared by more sets are hot. Pairs count from SHARED common segments on.
 HOT, SHARED = 24, 5
@@ -132,10 +132,7 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder as Parquet and read again."""
-    path = shared_dir(df.sparkSession, "jaccard")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return written(df, "jaccard")
 
 
 def _members(keys: DataFrame) -> DataFrame:
@@ -179,7 +176,7 @@ def link_sets(docs: DataFrame, rows: DataFrame, percent: int = 75) -> DataFrame:
     """All links (a, b) between nodes needed to connect similar sets; ``rows`` is the stored result of ``sketched``."""
     keys = rows.where("id IS NOT NULL").select("node", F.explode("keys").alias("key"))
     pairs, poor = _candidates(_members(keys))
-    pairs, poor = durable(pairs), durable(poor)
+    pairs, poor = _stored(pairs), _stored(poor)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(poor).distinct()
     one_each = rows.join(wanted, "node").groupBy("node").agg(F.min("id").alias("id"))
     sets = _stored(_sets(docs.join(one_each, "id").select("node", "text")))
@@ -194,14 +191,14 @@ def link_sets(docs: DataFrame, rows: DataFrame, percent: int = 75) -> DataFrame:
     fuller = _stored(sets.join(poor, "node").mapInArrow(full, "node long, keys array<long>"))
     members = _members(fuller.select("node", F.explode("keys").alias("key")))
     more_pairs, poor = _candidates(members)
-    links = durable(_verified(pairs.union(more_pairs).distinct(), sets, percent))
-    poor = durable(poor)
+    links = _stored(_verified(pairs.union(more_pairs).distinct(), sets, percent))
+    poor = _stored(poor)
     return _link_hot(members.where(F.col("n") > HOT).join(poor, "node").select("key", "node"), links, _stored(sets.join(poor, "node")), percent)
 
 
 def _link_hot(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Adds links between members of hot keys, comparing each with one member per key and round."""
-    members = durable(members.join(sets.select("node", F.size("shingles").alias("size")).distinct(), "node"))
+    members = _stored(members.join(sets.select("node", F.size("shingles").alias("size")).distinct(), "node"))
     turn = 0
     while not members.isEmpty():
         groups = components(links).withColumnRenamed("component", "group")
@@ -217,10 +214,10 @@ def _link_hot(members: DataFrame, links: DataFrame, sets: DataFrame, percent: in
             .select(F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b"))
             .distinct()
         )
-        new = durable(_verified(pairs, sets, percent))
+        new = _stored(_verified(pairs, sets, percent))
         if turn and new.isEmpty():
             break
-        links, turn = durable(links.union(new)), turn + 1
+        links, turn = _stored(links.union(new)), turn + 1
     return links
 
 
