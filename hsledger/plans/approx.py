@@ -3,13 +3,15 @@
 Each uses a bounded-memory summary where an exact answer would need a group's
 whole contents, and an exact answer where the intermediate is already small:
 distinct codes are counted from (year, country, code) triples (a HyperLogLog++
-sketch is an option), percentile sketches serve groups too large to hold, and
+sketch is an option), quantiles are read from counts of narrow value ranges, and
 heavy hitters are exact because totals per (year, code) are a partial
 aggregation bounded by the number of codes, not by the records.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,8 @@ from hsledger.sources.tables import read_table
 DISTINCT_RSD = 0.01
 # Share of a year's export amount that makes a code a heavy hitter.
 HEAVY_SHARE = 0.01
-# Groups up to this many values get exact interpolated percentiles; larger ones a sketch.
-EXACT_QUANTILE_LIMIT = 100_000
-SKETCH_ACCURACY = 100_000
+# Relative width of the value ranges that quantiles are read from.
+QUANTILE_WIDTH = 0.02
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,20 +68,34 @@ def approx_top_codes_by_value(spark: SparkSession, tables_dir: str, share: float
 UV_KEY = ["dataset_id", "year", "month", "hs_code", "customs", "country_label"]
 
 
-def approx_unit_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Median and 90th percentile of record unit values per chapter and year, with the exact count.
+def range_quantiles(values: DataFrame, group: list[str], value: str, **shares: float) -> DataFrame:
+    """Per group the number of values ``n`` and one quantile per named share, within ``QUANTILE_WIDTH`` of the exact one.
 
-    Groups small enough to hold get exact interpolated percentiles; larger
-    groups a percentile sketch, so no group is ever collected whole.
+    Values (0 or more) are counted in ranges that each grow by ``QUANTILE_WIDTH``, so a group of any
+    size becomes a few thousand counts at most. A rank's value lies between its range's smallest and
+    largest value; quantiles interpolate between the two nearest ranks.
     """
-    uv = record_unit_values(_records(spark, tables_dir), UV_KEY).withColumn("chapter", F.substring("hs_code", 1, 2))
-    sizes = uv.groupBy("year", "chapter").agg(F.count(F.lit(1)).alias("n"))
-    tagged = uv.join(sizes, ["year", "chapter"])
-    small = tagged.where(F.col("n") <= EXACT_QUANTILE_LIMIT).groupBy("year", "chapter", "n").agg(
-        F.percentile("uv", 0.5).alias("p50"), F.percentile("uv", 0.9).alias("p90")
+    ranges = values.groupBy(*group, F.floor(F.log(value) / math.log1p(QUANTILE_WIDTH)).alias("range")).agg(
+        F.count(F.lit(1)).alias("held"), F.min(value).alias("low"), F.max(value).alias("high")
     )
-    large = tagged.where(F.col("n") > EXACT_QUANTILE_LIMIT).groupBy("year", "chapter", "n").agg(
-        F.percentile_approx("uv", 0.5, SKETCH_ACCURACY).cast("double").alias("p50"),
-        F.percentile_approx("uv", 0.9, SKETCH_ACCURACY).cast("double").alias("p90"),
-    )
-    return small.unionByName(large).select("year", "chapter", "n", "p50", "p90")
+    whole = Window.partitionBy(*group)
+    ranked = ranges.withColumn("start", F.sum("held").over(whole.orderBy("low")) - F.col("held")).withColumn("n", F.sum("held").over(whole))
+
+    def value_at(rank: F.Column) -> F.Column:
+        inside = (rank - F.col("start")) / F.greatest(F.col("held") - 1, F.lit(1))
+        here = (F.col("start") <= rank) & (rank < F.col("start") + F.col("held"))
+        return F.max(F.when(here, F.col("low") + (F.col("high") - F.col("low")) * inside))
+
+    quantiles = []
+    for name, share in shares.items():
+        place = F.lit(share) * (F.col("n") - 1)
+        below, above = value_at(F.floor(place)), value_at(F.ceil(place))
+        quantiles.append((below + (above - below) * F.max(place - F.floor(place))).alias(name))
+    return ranked.groupBy(*group).agg(F.max("n").alias("n"), *quantiles)
+
+
+def approx_unit_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of record unit values per chapter and year, with the exact count."""
+    uv = record_unit_values(_records(spark, tables_dir), UV_KEY)
+    per_record = uv.select("year", F.substring("hs_code", 1, 2).alias("chapter"), F.col("uv").cast("double"))
+    return range_quantiles(per_record, ["year", "chapter"], "uv", p50=0.5, p90=0.9)

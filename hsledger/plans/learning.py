@@ -10,13 +10,13 @@ pairing every description with every chapter; the fan-out of a bigram is at
 most the number of chapters.
 
 Quantity imputation divides an amount by the typical unit value of its
-commodity and year, learned from records that do have both measures; codes
-with too few paired records fall back to their chapter's typical unit value.
+commodity and year, learned from records that do have both measures. The fewer
+a commodity has, the more its chapter's typical unit value counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hsledger.functions.text import DEPTH_MARK, ustrip
@@ -75,7 +75,7 @@ def suggest_chapters(queries: DataFrame, counts: DataFrame, chapters: DataFrame,
     exploded = q.select(*id_cols, "k", F.explode("grams").alias("gram"))
     hits = exploded.join(counts, "gram")
     matched = hits.groupBy(*id_cols, "k", "chapter").agg(F.sum(F.log(F.col("n") + 1)).alias("matched"))
-    scored = matched.join(F.broadcast(chapters), "chapter").withColumn(
+    scored = matched.join(chapters, "chapter").withColumn(
         "score", F.col("prior_log") + F.col("matched") - F.col("k") * F.col("denom_log")
     )
     best = scored.groupBy(*id_cols).agg(
@@ -105,8 +105,8 @@ def suggest_hs_code_from_description(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
-# Paired records a commodity needs before its own typical unit value is used.
-MIN_PAIRS = 3
+# The chapter's typical unit value weighs as much as this many paired records of the commodity.
+CHAPTER_PAIRS = 1.0
 QUANTILE_ACCURACY = 10_000
 
 
@@ -140,42 +140,40 @@ def fit_unit_values(paired: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def predict_quantities(amounts: DataFrame, by_code: DataFrame, by_chapter: DataFrame) -> DataFrame:
-    """``predicted_quantity`` = amount (thousand yen) × 1000 / typical unit value, with its ``basis``."""
+    """``predicted_quantity`` = amount (thousand yen) × 1000 / typical unit value, with its ``basis``.
+
+    The unit value is the geometric mean of the commodity's and its chapter's, weighted by the
+    commodity's paired records. Without an amount or any unit value the prediction is null.
+    """
     a = amounts.withColumn("hs_code", F.col("cat01_code")).withColumn("chapter", F.substring("cat01_code", 1, 2))
     chapters = by_chapter.where(F.col("chapter").isNotNull()).select("year", "chapter", "uv_chapter")
     years = by_chapter.where(F.col("chapter").isNull()).select("year", "uv_year")
     joined = (
         a.join(by_code, ["year", "hs_code"], "left")
         .join(chapters, ["year", "chapter"], "left")
-        .join(F.broadcast(years), "year", "left")
-    )
-    use_code = F.col("uv_code").isNotNull() & (F.col("pairs") >= MIN_PAIRS) & (F.col("uv_code") > 0)
-    uv = (
-        F.when(use_code, F.col("uv_code"))
-        .when(F.col("uv_chapter") > 0, F.col("uv_chapter"))
-        .when(F.col("uv_year") > 0, F.col("uv_year"))
-    )
-    basis = (
-        F.when(use_code, F.lit("code"))
-        .when(F.col("uv_chapter") > 0, F.lit("chapter"))
-        .when(F.col("uv_year") > 0, F.lit("year"))
+        .join(years, "year", "left")
     )
+    wider = F.when(F.col("uv_chapter") > 0, F.col("uv_chapter")).when(F.col("uv_year") > 0, F.col("uv_year"))
+    own = F.col("uv_code") > 0
+    blended = F.exp((F.col("pairs") * F.log("uv_code") + CHAPTER_PAIRS * F.log(wider)) / (F.col("pairs") + CHAPTER_PAIRS))
+    uv = F.when(own, F.coalesce(blended, "uv_code")).otherwise(wider)
+    basis = F.when(own, "code").when(F.col("uv_chapter") > 0, "chapter").when(F.col("uv_year") > 0, "year")
     return joined.withColumn("predicted_quantity", F.col("amount") * 1000.0 / uv).withColumn("basis", basis)
 
 
+def unpaired_amounts(records: DataFrame) -> DataFrame:
+    """The distinct amount records (``PAIR_KEY`` and ``amount``) whose key has no quantity record."""
+    rows = with_measures(records).where("is_amount OR is_quantity")
+    paired = F.max("is_quantity").over(Window.partitionBy(*PAIR_KEY))
+    unpaired = rows.select(*PAIR_KEY, "is_amount", F.col("number").alias("amount"), paired.alias("paired")).where("is_amount AND NOT paired")
+    return unpaired.select(*PAIR_KEY, "amount").distinct()
+
+
 def impute_missing_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted quantities of amount records that have no quantity partner."""
     records = read_table(spark, tables_dir, "stat_records")
-    paired = paired_unit_values(records)
-    by_code, by_chapter = fit_unit_values(paired)
-    rows = with_measures(records).where("(is_amount OR is_quantity) AND is_hs9")
-    keys = rows.groupBy(*PAIR_KEY).agg(
-        F.max("is_quantity").alias("has_q"),
-        F.count_if("is_amount").alias("n_a"),
-        F.sum(F.when(F.col("is_amount"), F.col("number"))).alias("amount"),
-    )
-    unpaired = keys.where(~F.col("has_q") & (F.col("n_a") > 0) & F.col("amount").isNotNull())
-    predicted = predict_quantities(unpaired, by_code, by_chapter)
+    by_code, by_chapter = fit_unit_values(paired_unit_values(records))
+    predicted = predict_quantities(unpaired_amounts(records), by_code, by_chapter)
     return predicted.select(
         "dataset_id", "year", "month", "hs_code", "customs", "country", "amount", "predicted_quantity", "basis"
     )

@@ -9,7 +9,7 @@ expressions chosen by the page's chapter, not separate code paths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hsledger.functions.text import chapter_key, chapter_of_url, compose_code, depth, is_leaf
@@ -30,8 +30,12 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tariff_pages")
 
 
-def outline_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ol.extract_outline_rows(_pages(spark, tables_dir))
+def outline_rows(spark: SparkSession, tables_dir: str, chapters: Column | None = None) -> DataFrame:
+    """Outline rows of the landed pages; ``chapters`` is a condition on ``chapter`` that pages must meet to be parsed."""
+    pages = _pages(spark, tables_dir)
+    if chapters is not None:
+        pages = pages.withColumn("chapter", chapter_of_url("url")).where(chapters).drop("chapter")
+    return ol.extract_outline_rows(pages)
 
 
 def extract_outline_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +62,7 @@ def leaf_header_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def depth_cap_ch72(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chapter-72 outline rows shallower than six dashes, with their cells and original positions."""
-    rows = outline_rows(spark, tables_dir).where(F.col("url").endswith(f"_{ASOF_CHAPTER}.htm"))
+    rows = outline_rows(spark, tables_dir, F.col("url").endswith(f"_{ASOF_CHAPTER}.htm"))
     return ol.depth_cap(rows).select("url", "row_pos", *ol.OUTLINE_CELLS)
 
 
@@ -90,7 +94,7 @@ def backfill_stat_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forward_fill_codes_ch80(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On chapter-80 pages, blank depth-1 heading codes take the previous row's filled code."""
-    rows = outline_rows(spark, tables_dir).where(F.col("url").endswith(f"_{FORWARD_FILL_CHAPTER}.htm"))
+    rows = outline_rows(spark, tables_dir, F.col("url").endswith(f"_{FORWARD_FILL_CHAPTER}.htm"))
     return ol.forward_fill_heading_codes(rows).select("url", "row_pos", "code6_fixed")
 
 
@@ -112,9 +116,9 @@ def spread_levels_by_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread.select("url", "row_pos", *[f"level{d}" for d in range(ol.LEVELS)])
 
 
-def repaired_outline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The repaired outline of every landed page, materialised once because several branches read it."""
-    return durable(ol.repaired_outline(outline_rows(spark, tables_dir)))
+def repaired_outline(spark: SparkSession, tables_dir: str, chapters: Column | None = None) -> DataFrame:
+    """The repaired outline of the landed pages, materialised once because several branches read it."""
+    return durable(ol.repaired_outline(outline_rows(spark, tables_dir, chapters)))
 
 
 def header_lookup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,20 +161,19 @@ def inherit_level0(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def asof_level4_ch72(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chapter-72 leaves after the bounded as-of lookup of level 4."""
-    outline = repaired_outline(spark, tables_dir).where(F.col("chapter") == ASOF_CHAPTER)
+    outline = repaired_outline(spark, tables_dir, F.col("chapter") == ASOF_CHAPTER)
     leaves = hier.asof_level4(hier.inherit_levels(outline), outline)
     return leaves.select("url", "row_pos", "hs_code", "level4", "level5")
 
 
 def dense_key_spine_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 1,001 eight-digit keys of the chapter-72 range per page, with depth-4 labels carried forward."""
-    outline = repaired_outline(spark, tables_dir).where(F.col("chapter") == ASOF_CHAPTER)
+    outline = repaired_outline(spark, tables_dir, F.col("chapter") == ASOF_CHAPTER)
     return hier.dense_key_spine(outline)
 
 
-def _flatten_where(spark: SparkSession, tables_dir: str, keep) -> DataFrame:
-    outline = repaired_outline(spark, tables_dir).where(keep)
-    return hier.flatten_outline(outline)
+def _flatten_where(spark: SparkSession, tables_dir: str, chapters: Column) -> DataFrame:
+    return hier.flatten_outline(repaired_outline(spark, tables_dir, chapters))
 
 
 def flatten_general_chapter(spark: SparkSession, tables_dir: str) -> DataFrame:

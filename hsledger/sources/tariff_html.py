@@ -17,8 +17,6 @@ an unclosed row of the same table.
 
 from __future__ import annotations
 
-import html
-import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -83,84 +81,16 @@ class _RowCollector(HTMLParser):
             self._close_until((tag,), stop=("tr", "table"))
 
     def handle_data(self, data):
+        # The content of these elements is not text of the page.
+        if self.cdata_elem in ("script", "style"):
+            return
         for name, parts in self.stack:
             if name == "td":
                 parts.append(data)
 
 
-# Markup tokens: comments, declarations and processing instructions (skipped),
-# start or end tags (name captured), and runs of text.
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([A-Za-z][A-Za-z0-9]*)\b[^>]*>|([^<]+|<)",
-    re.S,
-)
-# Elements whose content is not text of the page.
-_RAW_TEXT = {"script", "style"}
-
-
 def page_rows(content: bytes) -> list[list[str]]:
-    """The cell texts of every ``tr`` of one page.
-
-    A single regular-expression pass tokenizes the page; the same open-element
-    rules as ``stdlib_rows`` build rows and cells.
-    """
-    text = content.decode(PAGE_ENCODING, errors="replace")
-    rows: list[list[list[str]]] = []
-    stack: list[tuple[str, object]] = []
-
-    def close_until(names, stop):
-        for i in range(len(stack) - 1, -1, -1):
-            tag = stack[i][0]
-            if tag in stop:
-                return
-            if tag in names:
-                del stack[i:]
-                open_cells[:] = [parts for tag2, parts in stack if tag2 == "td"]
-                return
-
-    skip_until = None
-    open_cells: list[list[str]] = []
-    for closing, name, data in _TOKEN.findall(text):
-        if skip_until is not None:
-            if name and closing and name.lower() == skip_until:
-                skip_until = None
-            continue
-        if not name:
-            for parts in open_cells:
-                parts.append(data)
-            continue
-        name = name.lower()
-        if closing:
-            if name == "table":
-                close_until(("table",), ())
-            elif name == "tr":
-                close_until(("tr",), ("table",))
-            elif name in ("td", "th"):
-                close_until((name,), ("tr", "table"))
-            continue
-        if name in _RAW_TEXT:
-            skip_until = name
-        elif name == "table":
-            stack.append(("table", None))
-        elif name == "tr":
-            close_until(("tr",), ("table",))
-            rows.append([])
-            stack.append(("tr", len(rows) - 1))
-        elif name in ("td", "th"):
-            close_until(("td", "th"), ("tr", "table"))
-            parts = None
-            if name == "td":
-                parts = []
-                for tag, ref in stack:
-                    if tag == "tr":
-                        rows[ref].append(parts)
-                open_cells.append(parts)
-            stack.append((name, parts))
-    return [[html.unescape("".join(parts)).strip() for parts in row] for row in rows]
-
-
-def stdlib_rows(content: bytes) -> list[list[str]]:
-    """``page_rows`` written with the standard library's HTML parser; slower, kept to cross-check the fast path."""
+    """The cell texts of every ``tr`` of one page."""
     collector = _RowCollector()
     collector.feed(content.decode(PAGE_ENCODING, errors="replace"))
     collector.close()
@@ -169,24 +99,18 @@ def stdlib_rows(content: bytes) -> list[list[str]]:
 
 def _extract_batches(batches):
     for batch in batches:
-        urls = batch.column("url").to_pylist()
-        contents = batch.column("content").to_pylist()
-        out_url, out_pos, out_cells = [], [], []
-        for url, content in zip(urls, contents):
-            if content is None:
+        for url, content in zip(batch.column("url"), batch.column("content")):
+            if not content.is_valid:
                 continue
-            for pos, cells in enumerate(page_rows(content)):
-                out_url.append(url)
-                out_pos.append(pos)
-                out_cells.append(cells)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(out_url, pa.string()),
-                pa.array(out_pos, pa.int32()),
-                pa.array(out_cells, pa.list_(pa.string())),
-            ],
-            names=["url", "row_pos", "cells"],
-        )
+            cells = page_rows(content.as_py())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([url.as_py()] * len(cells), pa.string()),
+                    pa.array(range(len(cells)), pa.int32()),
+                    pa.array(cells, pa.list_(pa.string())),
+                ],
+                names=["url", "row_pos", "cells"],
+            )
 
 
 def html_table_rows(pages: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -21,6 +21,8 @@ a restart neither loses nor duplicates rows.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,8 +171,10 @@ def trade_report_stream(
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("year", "month").parquet(os.path.join(landed_dir, f"epoch={epoch_id}"))
-        months = batch.select("year", "month").distinct()
-        landed = spark.read.parquet(landed_dir).drop("epoch").join(F.broadcast(months), ["year", "month"], "left_semi")
+        # A few calendar months, as a filter that leaves out the other months' folders.
+        months = batch.select("year", "month").distinct().dropna().collect()
+        touched = reduce(or_, ((F.col("year") == m.year) & (F.col("month") == m.month) for m in months), F.lit(False))
+        landed = spark.read.parquet(landed_dir).drop("epoch").where(touched)
         trade = rec.trade_table(
             landed.select(*rec.RECORD_COLUMNS),
             read_table(spark, tables_dir, "dataset_catalog"),

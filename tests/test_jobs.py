@@ -227,7 +227,27 @@ def test_quantity_imputation_held_out_error(spark):
 def test_imputation_covers_unpaired_amounts(spark, mid_dir):
     out = learning.impute_missing_quantity(spark, mid_dir)
     assert out.count() > 0
-    assert out.where(F.col("predicted_quantity").isNull()).count() == 0
+    # Amounts that are no numbers stay, without a prediction.
+    assert out.where(F.col("predicted_quantity").isNull() != F.col("amount").isNull()).count() == 0
+
+
+def test_repeated_amount_gets_one_prediction(spark):
+    records = _made_up_records(spark)
+    lone = records.where("measure_label = '1月_金額'").limit(1).withColumn("country_label", F.lit("999_Elsewhere"))
+    unreadable = lone.withColumn("country_label", F.lit("998_Nowhere")).withColumn("value", F.lit("-"))
+    unpaired = learning.unpaired_amounts(records.union(lone).union(lone).union(unreadable))
+    found = learning.predict_quantities(unpaired, *learning.fit_unit_values(learning.paired_unit_values(records)))
+    predicted = {r.country: r.predicted_quantity for r in found.collect()}
+    assert found.count() == 2 and predicted["Elsewhere"] > 0 and predicted["Nowhere"] is None
+
+
+def test_quantiles_of_groups_of_any_size(spark):
+    sizes = spark.createDataFrame([("one", 1), ("two", 2), ("many", 300_000)], "name STRING, size INT")
+    values = sizes.select("name", F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("v"))
+    got = {r.name: (r.n, r.low, r.high) for r in approx.range_quantiles(values, ["name"], "v", low=0.5, high=0.9).collect()}
+    assert {k: v[0] for k, v in got.items()} == {"one": 1, "two": 2, "many": 300_000}
+    for name, (n, low, high) in got.items():
+        assert low == pytest.approx(0.5 * (n - 1), rel=0.02) and high == pytest.approx(0.9 * (n - 1), rel=0.02), name
 
 
 def test_monthly_run_equals_backfill_month(spark, mid_dir, tmp_path):

@@ -17,7 +17,7 @@ from hsledger.operators import outline as ol
 from hsledger.operators.quality import master_quality_report
 from hsledger.plans import tariff
 from hsledger.sources.tables import table_path
-from hsledger.sources.tariff_html import page_rows, stdlib_rows
+from hsledger.sources.tariff_html import page_rows
 
 from .conftest import assert_same_rows
 
@@ -34,7 +34,7 @@ def _chapter(url):
 
 
 def model_outline(tables_dir):
-    """Outline rows per url, in order, from the latest good fetch, using the standard-library parser."""
+    """Outline rows per url, in order, from the latest good fetch."""
     t = pq.read_table(table_path(tables_dir, "tariff_pages")).to_pylist()
     best = {}
     for r in t:
@@ -43,7 +43,7 @@ def model_outline(tables_dir):
     pages = {}
     for url, r in best.items():
         rows = []
-        for pos, cells in enumerate(stdlib_rows(r["content"])):
+        for pos, cells in enumerate(page_rows(r["content"])):
             if pos < 5:
                 continue
             c = (list(cells) + [None] * 5)[:5]
@@ -123,10 +123,18 @@ def landed(request, mid_dir, odd_dir):
     return d, model_outline(d)
 
 
-def test_fast_parser_matches_standard_parser(landed):
-    d, _ = landed
-    for r in pq.read_table(table_path(d, "tariff_pages")).to_pylist():
-        assert page_rows(r["content"]) == stdlib_rows(r["content"]), r["url"]
+@pytest.mark.parametrize(
+    "page, rows",
+    [
+        ('<table><tr><td title="a>b">x</td></tr></table>', [["x"]]),
+        ("<tr><td> a &amp; b\u3000<td>c<tr><th>no</th><td></td>", [["a & b", "c"], [""]]),
+        ("<tr><td>a<script>if (1 < 2) {}</script><!-- <td>no</td> -->b</td></tr>", [["ab"]]),
+        ("<tr><td>a<table><tr><td>b</td></tr></table></td></tr>", [["ab", "b"], ["b"]]),
+        ("", []),
+    ],
+)
+def test_page_rows(page, rows):
+    assert page_rows(page.encode("cp932")) == rows
 
 
 def test_extract_outline_rows(spark, landed):
