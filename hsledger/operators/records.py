@@ -19,7 +19,6 @@ from hsledger.functions.text import (
     value_number,
     whole_number,
 )
-from hsledger.sources.tables import dimension
 
 RECORD_COLUMNS = [
     "fetch_id",
@@ -139,8 +138,8 @@ def select_period_records(
         .distinct()
     )
     with_month2 = records.withColumn("month2", F.format_string("%02d", "month"))
-    kept = with_month2.join(dimension(datasets), ["dataset_id", "year"], "left_semi").join(
-        dimension(codes), ["month2", "cat02_code"], "left_semi"
+    kept = with_month2.join(datasets, ["dataset_id", "year"], "left_semi").join(
+        codes, ["month2", "cat02_code"], "left_semi"
     )
     return kept.select(*records.columns)
 
@@ -193,7 +192,6 @@ def attach_master(facts: DataFrame, master: DataFrame) -> DataFrame:
     does; ``hs_master_duplicate_codes`` reports such codes.
     """
     labels = master.select(F.col("year").alias("m_year"), F.col("hs_code").alias("m_code"), *MASTER_LABEL_COLUMNS)
-    labels = dimension(labels)
     joined = facts.join(
         labels,
         (facts["year"] == labels["m_year"]) & (facts["hs_code"] == labels["m_code"]),
@@ -204,7 +202,7 @@ def attach_master(facts: DataFrame, master: DataFrame) -> DataFrame:
 
 def attach_region(facts: DataFrame, regions: DataFrame) -> DataFrame:
     """Left-join the region of every country-table row whose country equals the fact's (null equals null)."""
-    table = dimension(regions.select(F.col("country").alias("r_country"), "region"))
+    table = regions.select(F.col("country").alias("r_country"), "region")
     joined = facts.join(table, facts["country"].eqNullSafe(table["r_country"]), "left")
     return joined.drop("r_country")
 

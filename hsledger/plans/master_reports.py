@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hsledger.functions.text import DEPTH_MARK, ustrip
 from hsledger.operators.quality import MASTER_CHECK_COLUMNS, master_quality_report as quality_report
-from hsledger.sources.tables import dimension, read_table
+from hsledger.sources.tables import read_table
 
 LABEL_COLUMNS = [f"level{d}" for d in range(6)]
 
@@ -144,7 +144,7 @@ def master_code_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     tuples = master.select("year", "hs_code", F.struct(*LABEL_COLUMNS, "unit2").alias("t")).distinct()
     sets = tuples.groupBy("year", "hs_code").agg(F.array_sort(F.collect_list("t")).alias("tuples"))
     years = master.select("year").distinct()
-    pairs = dimension(years.join(years.select((F.col("year") + 1).alias("year")), "year"))
+    pairs = years.join(years.select((F.col("year") + 1).alias("year")), "year")
     cur = sets.join(pairs, "year")
     prev = sets.withColumn("year", F.col("year") + 1).join(pairs, "year").withColumnRenamed("tuples", "prev_tuples")
     both = cur.join(prev, ["year", "hs_code"], "full")

@@ -16,7 +16,7 @@ from hsledger.functions.text import chapter_key, chapter_of_url, compose_code, d
 from hsledger.operators import hierarchy as hier
 from hsledger.operators import outline as ol
 from hsledger.plans.dimensions import CHAPTER_KEY_NORMALIZE_SQL
-from hsledger.sources.tables import dimension, durable, read_table
+from hsledger.sources.tables import durable, read_table
 
 # Schedule editions (year, month) that the page manifest asks for, and the folder every page path hangs off.
 EDITIONS = ((2010, 1), (2017, 4), (2020, 1), (2022, 1), (2024, 7))
@@ -218,7 +218,7 @@ def attach_chapter_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section and chapter names of every landed page, from the first matching line of the chapter table."""
     pages = _pages(spark, tables_dir).where(F.col("status") == 200).select("url").distinct()
     pages = pages.withColumn("chapter", chapter_of_url("url"))
-    lines = dimension(first_chapter_lines(read_table(spark, tables_dir, "chapter_sections")))
+    lines = first_chapter_lines(read_table(spark, tables_dir, "chapter_sections"))
     return pages.join(lines, "chapter", "left").select("url", "chapter", *CHAPTER_COLUMNS)
 
 
@@ -237,7 +237,12 @@ def page_path(year, month, chapter):
 
 
 def edition_manifest(spark: SparkSession, editions=EDITIONS, base_url: str = SCHEDULE_BASE_URL) -> DataFrame:
-    """Every chapter page each edition needs: ``year``, ``month``, ``chapter``, ``url``."""
+    """Every chapter page each edition needs: ``year``, ``month``, ``chapter``, ``url``.
+
+    Listed editions must be of 2010 or later, the first year whose page paths are known.
+    """
+    if not isinstance(editions, DataFrame) and any(year < 2010 for year, _ in editions):
+        raise ValueError("schedule pages are known from 2010 on")
     eds = editions if isinstance(editions, DataFrame) else spark.createDataFrame(list(editions), "year INT, month INT")
     chapters = F.transform(
         F.filter(F.sequence(F.lit(1), F.lit(97)), lambda c: c != 77), lambda c: F.format_string("%02d", c)
@@ -306,11 +311,11 @@ def build_commodity_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     landed = _pages(spark, tables_dir)
     manifest = edition_manifest(spark, landed_editions(landed)).select("year", "month", "url")
-    pages = landed.join(dimension(manifest.select("url")), "url", "left_semi")
+    pages = landed.join(manifest.select("url"), "url", "left_semi")
     outline = durable(ol.repaired_outline(ol.extract_outline_rows(pages)))
     flat = hier.flatten_outline(outline)
-    with_edition = flat.join(dimension(manifest), "url")
-    lines = dimension(first_chapter_lines(read_table(spark, tables_dir, "chapter_sections")))
+    with_edition = flat.join(manifest, "url")
+    lines = first_chapter_lines(read_table(spark, tables_dir, "chapter_sections"))
     master = with_edition.join(lines, "chapter", "left")
     return master.select(
         "year", "month", *CHAPTER_COLUMNS, "hs_code", *hier.MASTER_LEVELS, "unit2", "url", "row_pos"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hsledger.operators.records import amount_rows, with_measures
-from hsledger.sources.tables import dimension, read_table
+from hsledger.sources.tables import read_table
 
 # Shared DuckDB definitions: label tokens, measure flags and the numeric value.
 RECORD_VIEW_SQL = """
@@ -63,7 +63,7 @@ def export_value_by_region_month(spark: SparkSession, tables_dir: str) -> DataFr
     per_country = _amounts(spark, tables_dir).groupBy("year", "month", "country").agg(
         F.sum("number").alias("amount_total"), F.count(F.lit(1)).alias("records")
     )
-    regions = dimension(read_table(spark, tables_dir, "country_regions").select(F.col("country").alias("r_country"), "region"))
+    regions = read_table(spark, tables_dir, "country_regions").select(F.col("country").alias("r_country"), "region")
     joined = per_country.join(regions, per_country["country"].eqNullSafe(regions["r_country"]), "left")
     return joined.groupBy("year", "month", "region").agg(
         F.sum("amount_total").alias("amount_total"), F.sum("records").cast("bigint").alias("records")
@@ -405,7 +405,7 @@ def unmatched_trade_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"))
     )
     master_codes = read_table(spark, tables_dir, "hs_master").select("year", "hs_code").distinct()
-    return counts.join(dimension(master_codes), ["year", "hs_code"], "left_anti")
+    return counts.join(master_codes, ["year", "hs_code"], "left_anti")
 
 
 UNKNOWN_TRADE_COUNTRIES_SQL = """
@@ -431,7 +431,7 @@ def unknown_trade_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"))
         .withColumn("country", token("country_label", 1))
     )
-    known = dimension(read_table(spark, tables_dir, "country_regions").select(F.col("country").alias("known")).distinct())
+    known = read_table(spark, tables_dir, "country_regions").select(F.col("country").alias("known")).distinct()
     unknown = counts.join(known, counts["country"].eqNullSafe(known["known"]), "left_anti")
     return unknown.select("country_label", "country", "records")
 

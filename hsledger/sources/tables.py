@@ -30,18 +30,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def dimension(df: DataFrame) -> DataFrame:
-    """A dimension side of a join, left to Spark's size-checked broadcast.
-
-    Spark broadcasts a join side only when its estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
-    that against the actual size at run time; a larger side is joined by
-    sort-merge instead. No hint is added, so a dimension that grows past the
-    threshold is never forced into memory, and no separate counting job runs.
-    """
-    return df
-
-
 def checkpoint_base(spark: SparkSession) -> str:
     """The folder for durable intermediates: the session's ``spark.checkpoint.dir``.
 

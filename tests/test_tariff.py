@@ -408,3 +408,8 @@ def test_attach_chapter_sections_matches_sql(spark, mid_dir, odd_dir, which):
 
     d = mid_dir if which == "mid" else odd_dir
     assert_same_rows(tariff.attach_chapter_sections(spark, d), duck_rows(tariff.ATTACH_CHAPTER_SECTIONS_SQL, d))
+
+
+def test_editions_before_the_first_are_refused(spark):
+    with pytest.raises(ValueError):
+        tariff.edition_manifest(spark, [(2009, 1)])
