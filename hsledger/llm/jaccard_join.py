@@ -71,7 +71,8 @@ def sketch_keys(sizes: np.ndarray, shingles: np.ndarray, sketch: Sketch) -> tupl
         # A partner is at most a third larger.
         takes_part = (sizes > 0) & ((step == 0) | (4 * sizes // 3 >= 1 << band))
         largest = (2 << band) - 1
-        segments = np.maximum(1, np.round(sketch.density * largest)).astype(np.int64)
+        # With fewer than three segments, a single shingle more would change all of a short text's.
+        segments = np.maximum(3, np.round(sketch.density * largest)).astype(np.int64)
         if sketch is FINE:
             segments = np.maximum(segments, 2 * largest // 7 + 1)
         # In the smallest bands only equal sets are similar, and these are one node already.

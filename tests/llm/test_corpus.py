@@ -158,6 +158,13 @@ def test_similar_texts_match_all_pairs(spark):
     assert jaccard_join.similar_texts(df.limit(0)).count() == 0
 
 
+def test_copies_of_a_short_text_keep_its_links(spark):
+    # Invented words: many copies of nine of them, and one text with a tenth.
+    short = invented(random.Random(8), 9)
+    df = spark.createDataFrame(list(enumerate([short] * 30 + [f"{short} more"])), "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.similar_texts(df).collect()} == {0}
+
+
 def test_languages_of_held_out_and_mixed_texts():
     rng = random.Random(1)
     # Two invented languages with syllables of their own.
