@@ -19,7 +19,9 @@ copies or hold the same passages. No pairs are formed there. Similar texts with
 fewer than five other common segments have at least five hot ones. Texts with so
 many are sketched again with more and fuller segments, which only near copies
 share. Where even these are hot, texts are compared with one member of each
-segment, another one in each round, until a round finds no new link.
+segment, another one in each round, until a round finds no new link. That joins
+large groups cheaply. Links still missing between these texts are then found by
+an exact join on the shingles that different groups share.
 
 Every pair found is verified on the complete sets. Texts with equal sets are one
 node throughout, so copies cost nothing; sets are told apart by 64-bit hashes.
@@ -217,11 +219,37 @@ def _link_hot(members: DataFrame, links: DataFrame, sets: DataFrame, percent: in
         )
         new = _stored(_verified(pairs, sets, percent))
         if turn and new.isEmpty():
-            break
+            return _stored(links.union(_links_between(sets, groups, percent)))
         links, turn = _stored(links.union(new)), turn + 1
     return links
 
 
+def _links_between(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Every link (a, b) between similar ``sets`` of different ``groups`` (node, group).
+
+    Similar sets of two groups share ``percent`` of the larger one, all of it
+    shingles that are in several groups. A set with fewer of these has no such
+    link. Of the others, two similar sets must share one of their rarest: as
+    many as a set can lack of its shared shingles, and one more.
+    """
+    size = F.size("shingles")
+    words = _stored(sets.join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"), size.alias("size"), F.explode("shingles").alias("shingle")))
+    common = words.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.count("*").alias("n")).where("first < last")
+    needed = F.ceil(F.col("size") * percent / 100).cast("int")
+    rare = (
+        words.join(common.select("shingle", "n"), "shingle")
+        .groupBy("node", "group", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+        .where(F.size("found") >= needed)
+        .select("node", "group", "size", F.explode(F.slice("found", F.lit(1), F.size("found") - needed + 1)).alias("rare"))
+    )
+    rare = _stored(rare.select("node", "group", "size", "rare.shingle"))
+    one, other = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "group", "size"))) for x in "ab")
+    alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    pairs = one.join(other, "shingle").where((F.col("group_a") < F.col("group_b")) & alike).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return _verified(pairs, sets, percent)
+
+
 def similar_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = 75) -> DataFrame:
     """Per row: doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
 

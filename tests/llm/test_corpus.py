@@ -165,6 +165,14 @@ def test_copies_of_a_short_text_keep_its_links(spark):
     assert {r.component_id for r in jaccard_join.similar_texts(df).collect()} == {0}
 
 
+def test_every_similar_pair_behind_one_common_key_is_linked(spark):
+    # Twenty pairs of sets that share seven of eight shingles, and one key that all forty sets have.
+    sets = [(2 * i + j, [1000 * i + n for n in range(7)] + [1000 * i + 10 + j]) for i in range(20) for j in (0, 1)]
+    members = spark.createDataFrame([(1, node) for node, _ in sets], "key long, node long")
+    links = jaccard_join._link_hot(members, spark.createDataFrame([], "a long, b long"), spark.createDataFrame(sets, "node long, shingles array<long>"), 75)
+    assert {tuple(r) for r in links.collect()} == {(2 * i, 2 * i + 1) for i in range(20)}
+
+
 def test_languages_of_held_out_and_mixed_texts():
     rng = random.Random(1)
     # Two invented languages with syllables of their own.
