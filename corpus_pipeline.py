@@ -21,9 +21,10 @@ from hsledger.llm.exact_dedup import drop_copies
 from hsledger.llm.jaccard_join import keep_one_of_similar
 from hsledger.llm.mixing import LANGUAGE_WEIGHTS, mix_sources
 from hsledger.llm.quality import keep_good
+from hsledger.llm.token_counts import token_count
 from hsledger.sources.tables import shared_dir, table_path
 
-# The part of all words that the mix may hold. Under one, so that weights decide what is left out.
+# The part of all tokens that the mix may hold. Under one, so that weights decide what is left out.
 MIX_SHARE = 0.9
 
 
@@ -44,7 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_languages_and_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents chosen by the weights of their language and source, each at most once."""
-    return mix_sources(docs, ("lang", "source"), LANGUAGE_WEIGHTS, budget_share=MIX_SHARE, seed=11).drop("epoch")
+    tokens = token_count(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return mix_sources(docs, ("lang", "source"), LANGUAGE_WEIGHTS, budget_share=MIX_SHARE, seed=11, tokens=tokens).drop("epoch")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

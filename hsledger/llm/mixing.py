@@ -15,12 +15,14 @@ the group out. An empty input gives an empty result.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hsledger.llm.rows import packed, text_or_empty, unpacked
+from hsledger.llm.token_counts import token_count
 from hsledger.sources.tables import durable, table_path
 
 # Slices of a leaf's seeded order. Only the slice that the budget cuts is ordered row by row.
@@ -136,8 +138,9 @@ def mix_sources(
 LANGUAGE_WEIGHTS = {("en",): 4.0, ("de",): 2.0, ("fr",): 2.0, ("es",): 2.0}
 
 
-def mixed_documents(spark, tables_dir: str) -> DataFrame:
-    """As many words as the corpus has, spread over languages and sources by weight, repeating a document up to three times."""
+def mixed_documents(spark, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """As many tokens as the corpus has, spread over languages and sources by weight, repeating a document up to three times."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    mixed = mix_sources(docs, ("lang", "source"), LANGUAGE_WEIGHTS, max_epochs=3, seed=7)
+    tokens = token_count(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    mixed = mix_sources(docs, ("lang", "source"), LANGUAGE_WEIGHTS, max_epochs=3, seed=7, tokens=tokens)
     return mixed.select("doc_id", "epoch", "lang", "source")

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hsledger.llm.batches import pieces
@@ -103,6 +103,18 @@ def token_counts(docs: DataFrame, vocabulary_path: str, text: str = "text", doc_
     return rows.mapInArrow(count, f"doc_id {kind}, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def token_count(vocabulary_path: str, text: str = "text") -> Column:
+    """The number of tokens of each row's text, as a column."""
+    with open(vocabulary_path, encoding="utf-8") as file:
+        vocabulary = file.read()
+
+    def count(texts: pa.Array) -> pa.Array:
+        own = encoding(vocabulary)
+        return pa.array((count_tokens(own, t.as_py()) for t in texts), pa.int64())
+
+    return F.arrow_udf(count, "long")(text_or_empty(text))
+
+
 def counted_documents(spark, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's size in bytes and tokens of the byte-level vocabulary."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

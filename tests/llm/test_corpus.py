@@ -221,3 +221,16 @@ def test_mix_takes_seeded_prefixes_and_whole_epochs(docs):
     words = lambda df: df.agg(F.sum(mixing.word_count("text"))).first()[0] or 0
     assert words(half) <= 0.5 * words(docs)
     assert mixing.mix_sources(docs.limit(0), ("lang",)).count() == 0
+
+
+def test_mixed_documents_spend_tokens_not_words(spark, tmp_path):
+    # Invented texts: one language without spaces, so that each text is a single word of many tokens.
+    rng = random.Random(6)
+    rows = [(i, invented(rng, 40) if i % 2 else invented(rng, 40).replace(" ", ""), "en" if i % 2 else "de", "a") for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    own = token_counts.encoding(open(vocabulary("byte_bpe_50k.json"), encoding="utf-8").read())
+    size = {i: token_counts.count_tokens(own, text) for i, text, *_ in rows}
+    spent = Counter()
+    for r in mixing.mixed_documents(spark, str(tmp_path)).collect():
+        spent[r.lang] += size[r.doc_id]
+    assert spent["en"] / spent["de"] == pytest.approx(2, rel=0.05)
