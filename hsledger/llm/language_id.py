@@ -180,14 +180,14 @@ def train(texts: list[tuple[str, str]], sequences: int = 3000, rounds: int = 120
 
 
 def sample_labelled(docs: DataFrame, text: str, language: str, per_language: int, chars: int) -> list[tuple[str, str]]:
-    """About ``per_language`` texts of each language, chosen by their hash, with at most ``chars`` characters of each."""
+    """About ``per_language`` different texts of each language, chosen by their hash, with at most ``chars`` characters of each."""
     rows = docs.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text IS NOT NULL AND language IS NOT NULL")
-    counts = rows.groupBy("language").count().collect()
+    counts = rows.select("language", F.xxhash64("text")).distinct().groupBy("language").count().collect()
     chance = F.lit(0.0)
     for row in counts:
         chance = F.when(F.col("language") == row["language"], min(1.0, per_language / row["count"])).otherwise(chance)
     picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < chance * 1_000_000)
-    return [tuple(r) for r in picked.select(F.substring("text", 1, chars), "language").limit(2 * per_language * max(1, len(counts))).collect()]
+    return [tuple(r) for r in picked.distinct().select(F.substring("text", 1, chars), "language").collect()]
 
 
 def identify_languages(

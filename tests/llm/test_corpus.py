@@ -185,6 +185,13 @@ def test_languages_of_held_out_and_mixed_texts():
     assert not len(mixed[1]) and not len(mixed[2])
 
 
+def test_copies_do_not_crowd_the_language_sample(spark):
+    # Invented texts: three of one language in many copies, three of another once each.
+    rows = [(f"copied {i % 3}", "xa") for i in range(900)] + [(f"single {i}", "xb") for i in range(3)]
+    found = language_id.sample_labelled(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", 5, 100)
+    assert sorted(found) == sorted(set(rows))
+
+
 def test_languages_of_odd_rows(docs):
     found = language_id.identify_languages(docs, docs, per_language=50)
     assert found.count() == docs.count()
