@@ -5,9 +5,13 @@ head and payload, or, where an equal payload is already archived, a *revisit*
 that keeps only the HTTP head and refers to that response.
 
 ``read_chunks`` streams archives back as a table of chunks: rows of record id
-and chunk number, each with the digest of the payload so far. A task holds one
-chunk and one line of the file at a time, never a whole record, and the last
-chunk of a record carries the digest and size of all of it.
+and chunk number, each with the digest of the payload so far. The last chunk of
+a record carries the digest and size of all of it.
+
+Memory: a writing task holds whole records, one at a time. A reading task holds
+an Arrow batch of lines, by default up to 10,000, beside the chunks it puts out.
+A payload with many line breaks is thus read in parts, but one without any is a
+single line and is held whole.
 
 Files are compressed as a whole, so each is read by one task from its start;
 ``records_per_file`` bounds their size.
