@@ -4,7 +4,8 @@ A turn is written as ``### role: text</turn>`` and a newline. ``parse_turns``
 is the deterministic reader of that grammar. Every turn is first written as it
 is and parsed again; only a text that does not come back identical is escaped,
 so ordinary text stays readable and control strings inside a text can neither
-start nor end a turn.
+start nor end a turn. The escaped form is parsed again too; a turn that did not
+come back from it would be an error.
 
 Null roles and texts count as empty. Turns are ordered by number, then role and
 text (null numbers first); repeated rows are turns of their own. Rows without a
@@ -77,11 +78,14 @@ def format_conversations(
         F.col(conv_id).alias("conv_id"), F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text")
     )
     source = (F.col("role"), F.col("text"))
-    # A text that survives as it is stays so; the escaped form holds no control string and always does.
-    plain = _comes_back(*source, *source)
-    written = rows.withColumn("plain", plain).select(
-        "conv_id", "turn", "role", "text", *(F.when(F.col("plain"), F.col(c)).otherwise(escape(F.col(c))).alias(f"written_{c}") for c in ("role", "text"))
+    escaped = tuple(escape(c) for c in source)
+    # A text that survives as it is stays so; the escaped form holds no control string and should always survive.
+    form = (
+        F.when(_comes_back(*source, *source), F.struct(*(c.alias(n) for c, n in zip(source, ("role", "text")))))
+        .when(_comes_back(*source, *escaped), F.struct(*(c.alias(n) for c, n in zip(escaped, ("role", "text")))))
+        .otherwise(F.raise_error(F.lit("an escaped turn does not come back identical")))
     )
+    written = rows.withColumn("form", form).select("conv_id", "turn", "role", "text", *(F.col(f"form.{c}").alias(f"written_{c}") for c in ("role", "text")))
     grouped = written.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", "written_role", "written_text"))).alias("turns"))
     text_length = lambda t: F.when(t["role"] == learn_from, F.length(t["written_text"])).otherwise(0)
     one = lambda t: render_turn(t["written_role"], t["written_text"])
@@ -101,15 +105,24 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """conv_id, turns (role, text) and loss_text, recovered from the written form alone.
 
     ``loss_text`` is the meaning of every text under the loss mask, in order, with nothing between.
+    A mask whose runs do not end where the turns end is an error.
     """
-    # The mask has two pairs of runs per turn; the first pair's inner run is the turn's text or nothing.
-    inside = F.transform("turns", lambda t, i: F.struct(t["text"].alias("text"), F.get(F.col("loss_runs"), 4 * i + 1).alias("length")))
+
+    def under_mask(piece: Column, i: Column) -> Column:
+        before, inside, after, more = (F.get(F.col("loss_runs"), 4 * i + n) for n in range(4))
+        whole = F.concat(F.lit(START), piece)
+        fits = (before + inside + after == F.length(whole)) & (more == 0)
+        return F.when(fits, unescape(F.substring(whole, before + 1, inside))).otherwise(F.raise_error(F.lit("the loss mask does not fit the turns")))
+
+    # The mask has two pairs of runs per turn. Cutting turn by turn avoids counting from the conversation's start each time.
+    pieces = F.split("formatted", START, -1)
+    loss_texts = F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), under_mask)
     return formatted.select("conv_id", "formatted", "loss_runs", parse_turns(F.col("formatted")).alias("turns")).select(
         "conv_id",
         "formatted",
         "loss_runs",
         F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"),
-        F.array_join(F.transform(F.filter(inside, lambda x: x["length"] > 0), lambda x: x["text"]), "").alias("loss_text"),
+        F.array_join(loss_texts, "").alias("loss_text"),
     )
 
 

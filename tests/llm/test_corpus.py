@@ -69,6 +69,16 @@ def test_conversations_come_back_identical(spark):
     assert chat.format_conversations(df.limit(0)).count() == 0
 
 
+def test_loss_text_is_what_the_mask_covers(spark):
+    # An invented conversation.
+    turns = spark.createDataFrame([(1, 0, "user", "hello"), (1, 1, "assistant", "good: day")], "conv_id long, turn long, role string, text string")
+    formatted = chat.format_conversations(turns)
+    assert chat.read_back(formatted).first().loss_text == "good: day"
+    # The same mask, one character late in the second turn.
+    late = formatted.withColumn("loss_runs", F.transform("loss_runs", lambda n, i: n + F.when(i == 4, 1).when(i == 6, -1).otherwise(0)))
+    assert chat.read_back(late).first().loss_text != "good: day"
+
+
 def test_word_encoding_matches_the_library(docs):
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     encoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary("word_bpe_49k.json")), vocabulary("word_bpe_49k.json")).collect()
