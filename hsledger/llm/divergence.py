@@ -24,7 +24,6 @@ whatever their names. An empty input gives an empty result.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -38,56 +37,51 @@ from hsledger.llm.batches import pieces
 from hsledger.llm.rows import text_or_empty
 from hsledger.sources.tables import table_path, written
 
-# ASCII letters and everything beyond ASCII.
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-BETWEEN_TERMS = re.compile(r"[\x00-\x40\x5B-\x60\x7B-\x7F]")
-CAPITALS = re.compile("[A-Z]+")
-# Characters of a text that are split into terms at once, and terms that a task counts before it passes them on.
-CHUNK_CHARS, HELD_TERMS = 1_000_000, 300_000
+# Terms are ASCII letters and everything beyond ASCII. In UTF-8 that is a choice of bytes; small letters count for capitals.
+TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
+# Bytes of a text that are split into terms at once, and terms that a task counts before it passes them on.
+CHUNK_BYTES, HELD_TERMS = 1_000_000, 500_000
 BILLION = 10**9
+# Rows that come before a skyband is reduced again.
+HELD_ROWS = 100_000
 # Numbers held at once when terms are compared between sources.
 BLOCK = 2_000_000
 
 
-def _text_terms(text: str) -> Counter:
-    """How often each term occurs; a huge text is read in chunks that end between terms."""
-    found, start = Counter(), 0
-    while start < len(text):
-        gap = BETWEEN_TERMS.search(text, start + CHUNK_CHARS)
-        stop = gap.start() if gap else len(text)
-        found.update(TERM.findall(text, start, stop))
+def text_terms(text: bytes) -> Iterator[list[bytes]]:
+    """The terms of a text in UTF-8; those of a huge one in several lists, cut between terms."""
+    text, start = text.translate(TERM_BYTES), 0
+    while len(text) - start > CHUNK_BYTES:
+        stop = text.find(b" ", start + CHUNK_BYTES)
+        if stop < 0:
+            break
+        yield text[start:stop].split()
         start = stop
-    lowered = Counter()
-    for term, n in found.items():
-        lowered[term.lower() if term.isascii() else CAPITALS.sub(lambda m: m[0].lower(), term)] += n
-    return lowered
+    yield text[start:].split()
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
     """lang, source, term, n (occurrences) and docs; a term may have several rows. ``docs`` has lang, source and text."""
 
-    def passed_on(held: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source), terms in held.items():
-            n, documents = zip(*terms.values())
-            columns = [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()), pa.array(terms, pa.string()), pa.array(n, pa.int64()), pa.array(documents, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+    def passed_on(held: dict[tuple, tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (n, documents) in held.items():
+            group = [pa.repeat(pa.scalar(name, pa.string()), len(n)) for name in (lang, source)]
+            terms = pa.array(n, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*group, terms, pa.array(n.values(), pa.int64()), pa.array([documents[t] for t in n], pa.int64())], ["lang", "source", "term", "n", "docs"])
 
     def run(batches):
-        held, size = {}, 0
+        held = {}
         for piece in pieces(batches, "text"):
-            for lang, source, text in zip(*(piece.column(c).to_pylist() for c in ("lang", "source", "text"))):
-                found = _text_terms(text)
-                if not found:
-                    continue
-                terms = held.setdefault((lang, source), {})
-                size -= len(terms)
-                for term, n in found.items():
-                    before = terms.get(term, (0, 0))
-                    terms[term] = (before[0] + n, before[1] + 1)
-                size += len(terms)
-            if size > HELD_TERMS:
+            for lang, source, text in zip(piece.column("lang").to_pylist(), piece.column("source").to_pylist(), piece.column("text").cast(pa.binary()).to_pylist()):
+                n, documents = held.setdefault((lang, source), (Counter(), Counter()))
+                different = set()
+                for terms in text_terms(text):
+                    n.update(terms)
+                    different.update(terms)
+                documents.update(different)
+            if sum(len(n) for n, _ in held.values()) > HELD_TERMS:
                 yield from passed_on(held)
-                held, size = {}, 0
+                held = {}
         yield from passed_on(held)
 
     return docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term string, n long, docs long")
@@ -171,38 +165,41 @@ def in_skyband(more: np.ndarray, less: np.ndarray, name: np.ndarray, k: int) ->
 
 
 def skybands(rows: DataFrame, k: int) -> DataFrame:
-    """The rows (lang, source, term, n, lang_n) of each partition that fewer than ``k`` others of their group there beat."""
+    """The rows (lang, source, item, n, lang_n and more) of each partition that fewer than ``k`` others of their group there beat."""
 
-    def reduced(frame: pd.DataFrame) -> pd.DataFrame:
-        spelling = np.unique(frame["term"].to_numpy(object), return_inverse=True)[1]
-        return frame[in_skyband(frame["n"].to_numpy(), frame["lang_n"].to_numpy(), spelling, k)]
+    def reduced(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        frame = pd.concat(frames, ignore_index=True)
+        more, less, spelling = frame["n"].to_numpy(), frame["lang_n"].to_numpy(), pd.factorize(frame["item"], sort=True)[0]
+        kept = np.zeros(len(frame), bool)
+        for at in frame.groupby(["lang", "source"], sort=False).indices.values():
+            kept[at] = in_skyband(more[at], less[at], spelling[at], k)
+        return frame[kept]
 
     def run(frames):
-        held: dict[tuple, tuple[int, pd.DataFrame]] = {}
+        held, left, new = [], 0, 0
         for frame in frames:
-            for group, more in frame.groupby(["lang", "source"], sort=False):
-                left, before = held.get(group, (0, more.iloc[:0]))
-                together = pd.concat([before, more])
-                # Reduced whenever as many rows have come as were left, so the work stays in proportion.
-                if len(together) > 2 * left + 10_000:
-                    together = reduced(together)
-                    left = len(together)
-                held[group] = left, together
-        for _, frame in held.values():
-            yield reduced(frame)
+            held.append(frame)
+            new += len(frame)
+            # Reduced whenever as many rows have come as were left, so the work stays in proportion.
+            if new > max(left, HELD_ROWS):
+                held = [reduced(held)]
+                left, new = len(held[0]), 0
+        if held:
+            yield reduced(held)
 
     return rows.mapInPandas(run, rows.schema)
 
 
 def marking_terms(terms: DataFrame, groups: DataFrame, k: int) -> DataFrame:
     """lang, source, item (a term more frequent in the source than in its language), value and rank up to ``k``."""
-    rows = terms.select("lang", F.inline("sources"), "term", "lang_n").select("lang", "source", "term", "n", "lang_n")
-    best = skybands(skybands(rows, k).repartition("lang", "source"), k).join(groups, ["lang", "source"])
     # The same whole billionths as above, in decimals.
     share = lambda n, total: F.expr(f"1 + ({n} + 1BD) * {BILLION}BD div ({total} + lang_terms)")
-    shares = best.select("lang", "source", F.col("term").alias("item"), share("n", "total").alias("p"), share("lang_n", "lang_total").alias("q"))
-    value = F.expr("(p - q) * (p - q) div q").alias("value")
-    return _ranked(shares.where("p > q").select("lang", "source", "item", value)).where(F.col("rank") <= k)
+    counts = terms.select("lang", F.inline("sources"), F.col("term").alias("item"), "lang_n").join(groups, ["lang", "source"])
+    shares = counts.select("lang", "source", "item", "n", "lang_n", share("n", "total").alias("p"), share("lang_n", "lang_total").alias("q"))
+    # What beats a term that is more frequent in its source is so too.
+    marks = shares.where("p > q").select("lang", "source", "item", "n", "lang_n", F.expr("(p - q) * (p - q) div q").alias("value"))
+    best = skybands(skybands(marks, k).repartition("lang", "source"), k)
+    return _ranked(best.select("lang", "source", "item", "value")).where(F.col("rank") <= k)
 
 
 def _ranked(rows: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from hsledger.llm.rows import text_or_empty
 from hsledger.sources.tables import table_path, written
 
+# Words are ASCII letters, digits and everything beyond ASCII. Small letters count for capitals.
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Letters, digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+APART = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 # Values whose counts one job of the search takes at once.
 CUTS = 15
 LOWEST = -(1 << 63)
@@ -47,8 +47,9 @@ def number_array(values: Iterable[int]) -> Column:
 
 def hashed_runs(docs: DataFrame, text: str, doc_id: str, longest: int, buckets: int) -> DataFrame:
     """doc_id, ``n_words`` and the bucket of every run of up to ``longest`` words."""
-    lowered = F.translate(text_or_empty(text), CAPITALS, SMALL)
-    worded = docs.select(F.col(doc_id).alias("doc_id"), F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)).alias("words"))
+    # Splitting at blanks is several times faster than matching words with a pattern.
+    spaced = F.translate(text_or_empty(text), CAPITALS + APART, SMALL + " " * len(APART))
+    worded = docs.select(F.col(doc_id).alias("doc_id"), F.array_remove(F.split(spaced, " "), "").alias("words"))
     size = F.size("words")
 
     def runs_of(n: int) -> Column:

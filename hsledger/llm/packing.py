@@ -15,16 +15,72 @@ doc_id play no part, whatever their names. An empty input gives an empty result.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
+import unicodedata
+from functools import lru_cache
 
+import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hsledger.llm.bpe import encode_texts
+from hsledger.llm.batches import pieces
+from hsledger.llm.bpe import SPACE, byte_letters
+from hsledger.llm.rows import text_or_empty
 from hsledger.sources.tables import table_path, written
 
 ID_BYTES = 4
+# Closes every word in place of the vocabulary's end-of-word suffix; words hold no white space.
+WORD_END = "\n"
+
+
+class WordEncoder:
+    """Encodes texts with a lower-case word vocabulary (JSON format of the ``tokenizers`` library) whose ids follow the order of merges."""
+
+    def __init__(self, vocabulary: str):
+        file = json.loads(vocabulary)
+        suffix = file["model"]["end_of_word_suffix"]
+        byte = {letter: b for b, letter in enumerate(byte_letters())}
+        self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
+        self.special_text = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        split = next(s for s in file["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split")
+        self.words = regex.compile(split["pattern"]["Regex"].replace(r"\s", SPACE))
+        spelled = lambda token: bytes(byte[c] for c in token.removesuffix(suffix)) + (WORD_END.encode() if token.endswith(suffix) else b"")
+        ranks = {spelled(token): i for token, i in file["model"]["vocab"].items() if token not in self.special}
+        self.merging = tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers; special tokens written in the text are read as such."""
+        parts = self.special_text.split(text)
+        return b"".join(struct.pack("<I", self.special[p]) if i % 2 else self._encode_plain(p) for i, p in enumerate(parts))
+
+    def _encode_plain(self, text: str) -> bytes:
+        # Lower case letter by letter: a final sigma is written like any other.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        words = WORD_END.join([*self.words.findall(text), ""])
+        return self.merging.encode_to_numpy(words, disallowed_special=()).astype("<u4").tobytes()
+
+
+@lru_cache(maxsize=2)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    return WordEncoder(vocabulary)
+
+
+def closed_ids(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFrame:
+    """doc_id and ``ids``, the packed token ids of ``text`` followed by ``end_id``."""
+    with open(vocabulary_path, encoding="utf-8") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def encode(batches):
+        own, end = word_encoder(vocabulary.value), struct.pack("<I", end_id)
+        for piece in pieces(batches, "text"):
+            ids = pa.array([own.encode(t) + end for t in piece.column("text").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids], ["doc_id", "ids"])
+
+    return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
 def binary_pieces(n: Column, longest: int) -> Column:
@@ -46,9 +102,8 @@ def pack_documents(
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the greatest length must be a power of two")
-    encoded = encode_texts(docs, vocabulary_path, text, doc_id)
-    closed = encoded.select("doc_id", F.concat("token_ids", F.lit(struct.pack("<I", end_id))).alias("ids"))
-    counted = closed.select("doc_id", "ids", (F.octet_length("ids") / ID_BYTES).cast("long").alias("doc_tokens"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
+    counted = closed_ids(texts, vocabulary_path, end_id).select("doc_id", "ids", (F.octet_length("ids") / ID_BYTES).cast("long").alias("doc_tokens"))
     cut = F.transform(
         binary_pieces(F.col("doc_tokens"), longest),
         lambda p: F.struct(

@@ -152,7 +152,8 @@ def test_skyband_keeps_what_fewer_than_k_rows_beat():
 
 
 def test_huge_texts_and_counts_are_split_exactly(monkeypatch):
-    monkeypatch.setattr(divergence, "CHUNK_CHARS", 7)
-    assert divergence._text_terms("Ab cd1ab éÉ longerthanachunk ab") == {"ab": 3, "cd": 1, "éÉ": 1, "longerthanachunk": 1}
+    monkeypatch.setattr(divergence, "CHUNK_BYTES", 7)
+    parts = list(divergence.text_terms("Ab cd1ab éÉ longerthanachunk ab x".encode()))
+    assert b" ".join(t for part in parts for t in part).decode() == "ab cd ab éÉ longerthanachunk ab x" and len(parts) > 2
     count, total = 9 * 10**14, 9 * 10**15
     assert divergence.billionths(np.array([count]), np.array([total])).tolist() == [1 + 10**9 * (count + 1) // total]
