@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hsledger.functions.text import DEPTH_MARK, ustrip
@@ -90,6 +90,40 @@ def append_check_log(report: DataFrame, log_dir: str, run_ts: dt.datetime | None
     return stamped
 
 
+CHECK_LOG_TREND_SQL = """
+WITH l AS (SELECT DISTINCT * FROM check_logs),
+r AS (SELECT year, run_at, lag(run_at) OVER (PARTITION BY year ORDER BY run_at) AS previous_run_at FROM (SELECT DISTINCT year, run_at FROM l)),
+n AS (SELECT l.*, previous_run_at FROM l JOIN r USING (year, run_at) WHERE previous_run_at IS NOT NULL),
+p AS (SELECT l.year, r.run_at, l."column", l."check", l.count, r.previous_run_at FROM l JOIN r ON r.year = l.year AND r.previous_run_at = l.run_at)
+SELECT coalesce(n.year, p.year) AS year, coalesce(n.run_at, p.run_at) AS run_at, coalesce(n."column", p."column") AS "column",
+       coalesce(n."check", p."check") AS "check", coalesce(n.previous_run_at, p.previous_run_at) AS previous_run_at,
+       p.count AS previous_count, n.count AS count, n.count - p.count AS change,
+       CASE sign(n.count - p.count) WHEN -1 THEN 'better' WHEN 1 THEN 'worse' WHEN 0 THEN 'same' END AS trend
+FROM n FULL JOIN p ON (n.year, n.run_at, n."column", n."check") = (p.year, p.run_at, p."column", p."check")
+"""
+
+
+def check_log_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counts of each check run beside those of the same year's run before, and whether the master got better or worse.
+
+    A logged count stands for its own run and, as the previous count, for the
+    next one. Grouped by run and check, the two meet without a join, and checks
+    that only one of the runs holds keep a row.
+    """
+    logged = read_table(spark, tables_dir, "check_logs").distinct()
+    runs, in_order = logged.select("year", "run_at").distinct(), Window.partitionBy("year").orderBy("run_at")
+    runs = runs.withColumns({"previous_run_at": F.lag("run_at").over(in_order), "next_run_at": F.lead("run_at").over(in_order)})
+    counts = logged.join(runs, ["year", "run_at"])
+    no_count = F.lit(None).cast("bigint")
+    here = counts.select("year", "run_at", "column", "check", "previous_run_at", no_count.alias("previous_count"), "count")
+    later = counts.select("year", F.col("next_run_at").alias("run_at"), "column", "check", F.col("run_at").alias("previous_run_at"), F.col("count").alias("previous_count"), no_count.alias("count"))
+    both = here.union(later).where("run_at IS NOT NULL AND previous_run_at IS NOT NULL")
+    met = both.groupBy("year", "run_at", "column", "check", "previous_run_at").agg(F.max("previous_count").alias("previous_count"), F.max("count").alias("count"))
+    change = F.col("count") - F.col("previous_count")
+    trend = F.when(change < 0, "better").when(change > 0, "worse").when(change == 0, "same")
+    return met.select("*", change.alias("change"), trend.alias("trend"))
+
+
 HS_MASTER_DUPLICATE_CODES_SQL = """
 WITH g AS (
     SELECT year, hs_code, count(*) AS n FROM hs_master

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hsledger.functions.text import token, ustrip
 from hsledger.operators import records as rec
-from hsledger.sources.tables import read_table
+from hsledger.sources.tables import read_table, shared_dir
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,11 +396,12 @@ FROM r WHERE fetched_at = latest
 def latest_fetch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current state of every record: a later fetch of a record key replaces earlier values.
 
-    The landed records are merged as a first load with ``merge_latest``; the
-    same merge applied to an existing target and a new delivery gives the state
-    after that delivery, and merging the same input twice changes nothing
-    (``upsert_into`` persists each merge as a new table version).
+    The landed records are merged into a table kept by month under the shared
+    checkpoint folder, which is then read back.
     """
-    from hsledger.operators.upsert import merge_latest
+    from hsledger.operators.upsert import merge_by_month
+    from hsledger.sources.months import read_months
 
-    return merge_latest(None, _records(spark, tables_dir))
+    records, table = _records(spark, tables_dir), shared_dir(spark, "latest-records")
+    merge_by_month(spark, table, records)
+    return read_months(spark, table, records.schema)

@@ -22,6 +22,9 @@ from hsledger.sources.tables import durable, read_table
 EDITIONS = ((2010, 1), (2017, 4), (2020, 1), (2022, 1), (2024, 7))
 SCHEDULE_BASE_URL = "https://schedule.example.invalid/exp/"
 
+# The first year whose page paths are known.
+FIRST_YEAR = 2010
+
 ASOF_CHAPTER = "72"
 FORWARD_FILL_CHAPTER = "80"
 
@@ -241,8 +244,8 @@ def edition_manifest(spark: SparkSession, editions=EDITIONS, base_url: str = SCH
 
     Listed editions must be of 2010 or later, the first year whose page paths are known.
     """
-    if not isinstance(editions, DataFrame) and any(year < 2010 for year, _ in editions):
-        raise ValueError("schedule pages are known from 2010 on")
+    if not isinstance(editions, DataFrame) and any(year < FIRST_YEAR for year, _ in editions):
+        raise ValueError(f"schedule pages are known from {FIRST_YEAR} on")
     eds = editions if isinstance(editions, DataFrame) else spark.createDataFrame(list(editions), "year INT, month INT")
     chapters = F.transform(
         F.filter(F.sequence(F.lit(1), F.lit(97)), lambda c: c != 77), lambda c: F.format_string("%02d", c)

@@ -18,6 +18,9 @@ TABLES = (
     "country_regions",
     "stat_records",
     "stat_responses",
+    "archived_responses",
+    "check_logs",
+    "published_masters",
 )
 
 

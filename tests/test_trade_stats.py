@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
+from hsledger.operators.upsert import merge_by_month
+from hsledger.plans import deliveries, master_reports, reconciliation
 from hsledger.plans import dimensions as dim
 from hsledger.plans import record_audits as audits
 from hsledger.plans import trade_stats as stats
+from hsledger.sources.months import published_months, read_months
+from hsledger.sources.tables import read_table
 
 from .conftest import assert_same_rows, duck_rows
 
@@ -39,6 +46,10 @@ CASES = [
     (audits.select_period_records, audits.SELECT_PERIOD_RECORDS_SQL),
     (audits.trade_report_from_records, audits.TRADE_REPORT_FROM_RECORDS_SQL),
     (audits.latest_fetch_upsert, audits.LATEST_FETCH_UPSERT_SQL),
+    (deliveries.export_total_vintages, deliveries.EXPORT_TOTAL_VINTAGES_SQL),
+    (deliveries.merge_record_deliveries, deliveries.DELIVERY_REPORT_SQL),
+    (reconciliation.trade_drop_reasons, reconciliation.TRADE_DROP_REASONS_SQL),
+    (master_reports.check_log_trend, master_reports.CHECK_LOG_TREND_SQL),
     (dim.country_region_conflicts, dim.COUNTRY_REGION_CONFLICTS_SQL),
     (dim.chapter_key_normalize, dim.CHAPTER_KEY_NORMALIZE_SQL),
     (dim.chapter_table_conflicts, dim.CHAPTER_TABLE_CONFLICTS_SQL),
@@ -57,24 +68,40 @@ def test_report_matches_sql(spark, mid_dir, odd_dir, which, query, sql):
     assert_same_rows(result, expected)
 
 
-def test_upsert_is_idempotent_and_order_free(spark, odd_dir, tmp_path):
-    from pyspark.sql import functions as F
+def _files(table_dir):
+    return {os.path.join(at, f) for at, _, names in os.walk(table_dir) for f in names}
 
-    from hsledger.operators.upsert import upsert_into
-    from hsledger.sources.tables import read_table
 
+def test_merge_by_month_is_idempotent_and_order_free(spark, odd_dir, tmp_path):
     records = read_table(spark, odd_dir, "stat_records")
     early = records.where(F.col("fetched_at") < "2020-06-01")
     late = records.where(~(F.col("fetched_at") < "2020-06-01") | F.col("fetched_at").isNull())
     expected = duck_rows(audits.LATEST_FETCH_UPSERT_SQL, odd_dir)
 
     forward = str(tmp_path / "forward")
-    upsert_into(spark, forward, early)
-    upsert_into(spark, forward, late)
-    once = upsert_into(spark, forward, late)
-    assert_same_rows(spark.read.parquet(once).select(*records.columns), expected)
+    merge_by_month(spark, forward, early)
+    merge_by_month(spark, forward, late)
+    assert_same_rows(read_months(spark, forward, records.schema), expected)
+    before = _files(forward)
+    merge_by_month(spark, forward, late)
+    merge_by_month(spark, forward, early)
+    assert _files(forward) == before
 
     backward = str(tmp_path / "backward")
-    upsert_into(spark, backward, late)
-    out = upsert_into(spark, backward, early)
-    assert_same_rows(spark.read.parquet(out).select(*records.columns), expected)
+    merge_by_month(spark, backward, late)
+    merge_by_month(spark, backward, early)
+    assert_same_rows(read_months(spark, backward, records.schema), expected)
+
+
+def test_merge_of_one_month_leaves_the_files_of_others(spark, odd_dir, tmp_path):
+    records, table = read_table(spark, odd_dir, "stat_records"), str(tmp_path / "table")
+    merge_by_month(spark, table, records)
+    year, month = records.select("year", "month").first()
+    folders = lambda: {(r.year, r.month): r.folder for r in published_months(spark, table).collect()}
+    before = folders()
+    # A made-up later fetch of one month's records.
+    later = records.where((F.col("year") == year) & (F.col("month") == month)).withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 20 YEARS")).withColumn("value", F.lit("7"))
+    merge_by_month(spark, table, later)
+    assert {m for m, folder in folders().items() if folder != before[m]} == {(year, month)}
+    values = read_months(spark, table, records.schema).where((F.col("year") == year) & (F.col("month") == month)).select("value").distinct()
+    assert [r.value for r in values.collect()] == ["7"]
