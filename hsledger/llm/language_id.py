@@ -17,12 +17,12 @@ where no labelled text with letters is given. Ties go to the language whose code
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +31,8 @@ from hsledger.llm.rows import text_or_empty
 from hsledger.sources.tables import table_path
 
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+# Letters only; number signs such as ½ are none.
+WORD = regex.compile(r"\p{L}+")
 FEATURES = 1 << 15
 SEQUENCE_WORDS = 48
 # Words whose scores a process remembers.

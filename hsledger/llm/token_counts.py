@@ -9,13 +9,15 @@ and what follows is split the same way whatever stands before.) Where the
 overlap has no such place, it is widened and encoded again, up to the text's end.
 
 Null texts count as empty: no bytes, no tokens. Special tokens written inside a
-text count as one token each. Repeated rows are counted each for itself.
+text count as one token each. Repeated rows are counted each for itself. An
+empty input gives an empty result, and other columns play no part.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hsledger.llm.batches import pieces
-from hsledger.llm.bpe import byte_letters
+from hsledger.llm.bpe import SPACE, byte_letters
 from hsledger.llm.rows import text_or_empty
 from hsledger.sources.tables import table_path
 
@@ -35,6 +37,8 @@ CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 200
 # How the vocabulary's library splits text before merging, for byte-level models without a pattern of their own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# White space in a row that the split pattern is not run over, as its look-ahead fails on a million characters.
+LONG_SPACE = re.compile(f"[{SPACE}]{{10000,}}")
 
 
 @lru_cache(maxsize=2)
@@ -48,7 +52,14 @@ def encoding(vocabulary: str) -> tiktoken.Encoding:
 
 
 def _encode(own: tiktoken.Encoding, text: str) -> list[int]:
-    return own.encode(text, allowed_special="all")
+    """The tokens of a text. Long white space is merged on its own; its last character belongs to what follows, as in the split pattern."""
+    tokens, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        ends = run.end() == len(text) or text.startswith(tuple(own.special_tokens_set), run.end())
+        stop = run.end() if ends else run.end() - 1
+        tokens += own.encode(text[start : run.start()], allowed_special="all") + own._encode_single_piece(text[run.start() : stop])
+        start = stop
+    return tokens + own.encode(text[start:], allowed_special="all")
 
 
 def boundaries(own: tiktoken.Encoding, text: str) -> tuple[np.ndarray, int]:

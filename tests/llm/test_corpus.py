@@ -101,6 +101,21 @@ def test_token_counts_match_the_library_whole_and_in_chunks(docs):
         assert token_counts.count_tokens(own, text, chunk_chars=60, overlap_chars=6) == size(text)
 
 
+def test_long_white_space_is_counted_like_the_library(monkeypatch):
+    path = vocabulary("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    size = lambda t: len(library.encode(t, add_special_tokens=False).ids)
+    with open(path, encoding="utf-8") as file:
+        own = token_counts.encoding(file.read())
+    for text in (" " * 2_000_000, "a" + " " * 1_200_000 + "b c", "a\n" + "\n" * 1_200_000 + "<|endoftext|> b"):
+        assert token_counts.count_tokens(own, text) == size(text)
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(f"[{bpe.SPACE}]{{3,}}"))
+    rng = random.Random(2)
+    for _ in range(2000):
+        text = "".join(rng.choices([" ", "   ", "\n", "\t", "\u3000", "a", "1", "!", "'s", "<|endoftext|>", "\x1c"], k=rng.randint(1, 30)))
+        assert token_counts.count_tokens(own, text, chunk_chars=40, overlap_chars=4) == size(text), repr(text)
+
+
 def test_archives_come_back_with_revisits(spark, tmp_path):
     payloads = [None, "", "<p>\r\n\r\nWARC/1.1\r\n</p>", "é" * 3000, "same", "same", "same\n", "\n\n"]
     pages = [(i, None if i == 3 else f"http://example.com/{i}\n", p) for i, p in enumerate(payloads)]
@@ -190,7 +205,7 @@ def test_languages_of_held_out_and_mixed_texts():
     field = language_id.train([(invented(rng, 60, s), lang) for lang, s in speak.items() for _ in range(40)], sequences=300, rounds=40)
     held_out = [(invented(rng, 20, s), lang) for lang, s in speak.items() for _ in range(20)]
     assert all(field.languages[w.mean(axis=0).argmax()] == lang for w, (_, lang) in zip(field.label([t for t, _ in held_out]), held_out))
-    mixed = field.label([f"{invented(rng, 8, speak['xa'])} {invented(rng, 8, speak['xb'])}", "", "12"])
+    mixed = field.label([f"{invented(rng, 8, speak['xa'])} {invented(rng, 8, speak['xb'])}", "", "12 ½ ① Ⅷ"])
     assert mixed[0].argmax(axis=1).tolist() == [0] * 8 + [1] * 8
     assert not len(mixed[1]) and not len(mixed[2])
 
