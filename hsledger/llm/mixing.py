@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hsledger.llm.rows import packed, text_or_empty, unpacked
 from hsledger.llm.token_counts import token_count
-from hsledger.sources.tables import durable, table_path
+from hsledger.sources.tables import durable, table_path, written
 
 # Slices of a leaf's seeded order. Only the slice that the budget cuts is ordered row by row.
 SLICES = 4096
@@ -126,6 +126,8 @@ def mix_sources(
         .join(last, _same(leaf, [f"{x}_last" for x in leaf]), "left")
         .select(*leaf, "whole_epochs", "rest", "cut_slice", "last_place")
     )
+    # Stored, the plan is of known size. Where it is small, as a rule, texts are not shuffled for it.
+    plan = written(plan, "mix-plan")
     rows = packed(docs, id=F.col(doc_id), **{n: F.col(c) for n, c in zip(names, levels)}).join(plan, _same(names, leaf))
     taken_again = (F.col("rest") > 0) & (
         F.col("cut_slice").isNull() | (slice_of < F.col("cut_slice")) | ((slice_of == F.col("cut_slice")) & F.coalesce(place <= F.col("last_place"), F.lit(False)))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hsledger.llm.rows import packed, text_or_empty, unpacked
-from hsledger.sources.tables import durable, table_path
+from hsledger.sources.tables import durable, table_path, written
 
 BINS = 24
 # Documents less likely to be good than this go. Under one half, as a lost good document costs more than a kept bad one.
@@ -103,7 +103,8 @@ def site_posteriors(labelled: DataFrame, levels: list[str]) -> tuple[float, list
         else:
             above = _renamed(tables[-1], levels[: depth - 1]).withColumnRenamed("posterior", "above")
             posterior = groups.join(above, _same(levels[: depth - 1])).withColumn("posterior", _shrunk(groups, F.col("above"), strength))
-        tables.append(posterior.select(*levels[:depth], "posterior"))
+        # Stored, the table is of known size. Where it is small, as a rule, texts are not shuffled for it.
+        tables.append(written(posterior.select(*levels[:depth], "posterior"), "posteriors"))
     return base, tables
 
 

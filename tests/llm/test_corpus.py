@@ -237,6 +237,11 @@ def test_quality_rejects_junk_and_keeps_clean_texts(spark):
     assert quality.keep_good(df, labels.limit(0)).count() == df.count()
 
 
+def test_texts_are_not_shuffled_for_site_priors(docs):
+    scored = quality.score_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert "Exchange hashpartitioning" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_budgets_go_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("x", "a", 10), ("x", "b", 100), ("x", "c", 100), ("y", "d", 20), ("y", "e", 500)], "level_0 string, level_1 string, tokens long")
     got = {r.level_1: r.target for r in mixing.leaf_budgets(leaves, ["level_0", "level_1"], 240, {("x", "c"): 3.0}, 1).collect()}
