@@ -393,6 +393,13 @@ FROM r WHERE fetched_at = latest
 """
 
 
+# The trade table of the records as they stand, without values that a later fetch has replaced.
+CURRENT_TRADE_SQL = f"""
+WITH stat_records AS ({LATEST_FETCH_UPSERT_SQL})
+SELECT * FROM ({TRADE_REPORT_FROM_RECORDS_SQL}) t
+"""
+
+
 def latest_fetch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current state of every record: a later fetch of a record key replaces earlier values.
 

@@ -21,16 +21,16 @@ a restart neither loses nor duplicates rows.
 from __future__ import annotations
 
 import os
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hsledger.operators import records as rec
-from hsledger.plans.backfill import write_trade_months
+from hsledger.operators.upsert import merge_by_month
+from hsledger.plans.backfill import read_trade_months
+from hsledger.sources.months import MONTH, publish_months, read_months
 from hsledger.sources import responses as rs
-from hsledger.sources.tables import read_table, shared_dir, table_path
+from hsledger.sources.tables import read_table, shared_dir, table_path, written
 
 
 def _stream_of(spark: SparkSession, source_dir: str, glob: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -159,30 +159,27 @@ def trade_report_stream(
 ):
     """Start the stream that keeps the trade table at ``work_dir/trade`` current as records land.
 
-    Each batch lands its records under ``work_dir/landed/epoch=<n>``
-    (partitioned by year and month; a replay overwrites its own epoch), then
-    rebuilds the trade table of exactly the months the batch touched from all
-    records landed so far, replacing those month partitions.
+    Each batch is merged into the current records at ``work_dir/records``, where
+    a later fetch of a record replaces the earlier one. The trade table of exactly
+    the months that the batch touched is then built again from these and
+    published. Both steps give the same tables when a batch is replayed.
     """
     schema = spark.read.parquet(os.path.join(source_dir, glob)).schema
     stream = _stream_of(spark, source_dir, glob, schema, files_per_batch)
-    landed_dir = os.path.join(work_dir, "landed")
-    trade_dir = os.path.join(work_dir, "trade")
+    records_dir, trade_dir = os.path.join(work_dir, "records"), os.path.join(work_dir, "trade")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("year", "month").parquet(os.path.join(landed_dir, f"epoch={epoch_id}"))
-        # A few calendar months, as a filter that leaves out the other months' folders.
-        months = batch.select("year", "month").distinct().dropna().collect()
-        touched = reduce(or_, ((F.col("year") == m.year) & (F.col("month") == m.month) for m in months), F.lit(False))
-        landed = spark.read.parquet(landed_dir).drop("epoch").where(touched)
+        landed = written(batch.select(*rec.RECORD_COLUMNS), "landed-batch")
+        session, months = landed.sparkSession, landed.select(*MONTH).distinct()
+        merge_by_month(session, records_dir, landed)
         trade = rec.trade_table(
-            landed.select(*rec.RECORD_COLUMNS),
-            read_table(spark, tables_dir, "dataset_catalog"),
-            read_table(spark, tables_dir, "month_codes"),
-            read_table(spark, tables_dir, "hs_master"),
-            read_table(spark, tables_dir, "country_regions"),
+            read_months(session, records_dir, landed.schema, months=months),
+            read_table(session, tables_dir, "dataset_catalog"),
+            read_table(session, tables_dir, "month_codes"),
+            read_table(session, tables_dir, "hs_master"),
+            read_table(session, tables_dir, "country_regions"),
         )
-        write_trade_months(trade, trade_dir)
+        publish_months(trade, months, trade_dir, order=("hs_code",))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -222,4 +219,4 @@ def stream_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             spark, _table_dir(tables_dir), tables_dir, run, os.path.join(run, "checkpoint"), glob="stat_records.parquet"
         )
     )
-    return spark.read.parquet(os.path.join(run, "trade")).select(*rec.TRADE_COLUMNS)
+    return read_trade_months(spark, os.path.join(run, "trade"))

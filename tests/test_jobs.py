@@ -86,8 +86,8 @@ def test_stream_trade_report_matches_batch(spark, mid_dir, tmp_path):
     _split_parquet(table_path(mid_dir, "stat_records"), landing, 2, "fetched_at")
     work, ckpt = str(tmp_path / "work"), str(tmp_path / "ckpt")
     jobs.run_available(jobs.trade_report_stream(spark, landing, mid_dir, work, ckpt, files_per_batch=1))
-    got = spark.read.parquet(os.path.join(work, "trade")).select(*record_audits.rec.TRADE_COLUMNS)
-    assert_same_rows(got, duck_rows(record_audits.TRADE_REPORT_FROM_RECORDS_SQL, mid_dir))
+    got = backfill.read_trade_months(spark, os.path.join(work, "trade"))
+    assert_same_rows(got, duck_rows(record_audits.CURRENT_TRADE_SQL, mid_dir))
 
 
 EXACT_DISTINCT_SQL = f"""

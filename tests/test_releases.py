@@ -15,8 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hsledger.operators.records import RECORD_COLUMNS
-from hsledger.plans import backfill, master_release, reconciliation
-from hsledger.plans.record_audits import LATEST_FETCH_UPSERT_SQL, TRADE_REPORT_FROM_RECORDS_SQL
+from hsledger.plans import backfill, master_release, reconciliation, responses
+from hsledger.plans.record_audits import CURRENT_TRADE_SQL, LATEST_FETCH_UPSERT_SQL, TRADE_REPORT_FROM_RECORDS_SQL
 from hsledger.plans.responses import parsed_records
 from hsledger.sources.months import published_months
 from hsledger.sources.sinks import MASTER_COLUMNS, PUBLISHED_MASTER_NAMES, PUBLISHED_TRADE_NAMES
@@ -140,6 +140,11 @@ def test_published_months(spark, mid_dir, odd_dir, tmp_path, which):
     assert all(sorted(map(key, files_after[after[m]])) == sorted(map(key, files[before[m]])) for m in after)
 
 
+def test_monthly_report_pairs_the_latest_fetches(spark, mid_dir, tmp_path):
+    reached = changed_tables(mid_dir, tmp_path / "reached", stat_records=responses.reached_records(spark, mid_dir))
+    assert_same_rows(responses.monthly_trade_report(spark, mid_dir), duck_rows(CURRENT_TRADE_SQL, reached))
+
+
 def test_a_rerun_empties_months_whose_records_are_gone(spark, mid_dir, tmp_path):
     out = str(tmp_path / "trade")
     full = {(r.year, r.month): r["count"] for r in backfill.backfill_trade(spark, mid_dir, out).groupBy("year", "month").count().collect()}
