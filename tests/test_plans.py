@@ -8,16 +8,18 @@ import io
 
 from hsledger.plans import (
     approx,
+    deliveries,
     dimensions,
     learning,
     master_reports,
+    reconciliation,
     record_audits,
     responses,
     tariff,
     trade_stats,
 )
 
-MODULES = [approx, dimensions, learning, master_reports, record_audits, responses, tariff, trade_stats]
+MODULES = [approx, deliveries, dimensions, learning, master_reports, reconciliation, record_audits, responses, tariff, trade_stats]
 # Steps that run Python on executors: tariff page parsing and the per-series cursor walk.
 PYTHON_STEPS = {"MapInArrow", "FlatMapGroupsInPandas"}
 ALLOWED_PYTHON = {
