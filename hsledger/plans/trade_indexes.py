@@ -1,4 +1,4 @@
-"""Export growth by price and volume, and exports by tariff section."""
+"""Export growth by price and volume and by new and lost commodities, and exports by tariff section."""
 
 from __future__ import annotations
 
@@ -93,3 +93,51 @@ def trade_value_by_section_year(spark: SparkSession, tables_dir: str) -> DataFra
     chapters = paired.agg(F.sum("records").alias("records"), F.sum("amount").alias("amount"))
     sections = first_chapter_lines(read_table(spark, tables_dir, "chapter_sections")).select("chapter", "section_no")
     return chapters.join(sections, "chapter", "left").groupBy("year", "section_no").agg(F.sum("records").alias("records"), F.sum("amount").alias("amount_total"))
+
+
+EXPORT_GROWTH_MARGINS_SQL = f"""
+WITH r AS ({RECORD_VIEW_SQL}),
+s AS (
+    SELECT year, country, cat01_code AS code, sum(number) AS amount
+    FROM r WHERE is_hs9 AND measure = '金額' GROUP BY ALL HAVING sum(number) > 0
+),
+b AS (
+    SELECT coalesce(n.year, o.year + 1) AS year, CASE WHEN n.year IS NULL THEN o.country ELSE n.country END AS country, n.amount AS new, o.amount AS old
+    FROM s n FULL JOIN s o ON o.code = n.code AND o.year + 1 = n.year AND coalesce(o.country, '_') = coalesce(n.country, '_')
+)
+SELECT year, country, coalesce(sum(new) FILTER (WHERE old IS NULL), 0)::BIGINT, coalesce(sum(old) FILTER (WHERE new IS NULL), 0)::BIGINT,
+       coalesce(sum(new - old), 0)::BIGINT, count(*) FILTER (WHERE old IS NULL), count(*) FILTER (WHERE new IS NULL), count(new - old)
+FROM b WHERE year IN (SELECT year FROM s) AND year - 1 IN (SELECT year FROM s) GROUP BY ALL
+"""
+
+
+def export_growth_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's yearly export change by commodities newly sold there, no longer sold there, and sold in both years.
+
+    A commodity's yearly amount counts twice: in its own year, and in the next
+    year as the amount before. One grouping then brings both together, lost
+    commodities included, without joining the sales to themselves. Years without
+    any sales in them or in the year before have no rows.
+    """
+    records = rec.code_length_filter(rec.amount_rows(read_table(spark, tables_dir, "stat_records")))
+    sales = records.groupBy("year", "country", "cat01_code").agg(F.sum("number").alias("amount")).where("amount > 0")
+    none = F.lit(None).cast("long")
+    entry = lambda year, new, old: F.struct(year.alias("year"), new.alias("new"), old.alias("old"))
+    year, amount = F.col("year"), F.col("amount")
+    both = sales.select("country", "cat01_code", F.inline(F.array(entry(year, amount, none), entry(year + 1, none, amount))))
+    commodities = both.groupBy("year", "country", "cat01_code").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    change = F.col("new") - F.col("old")
+    total = lambda value, where: F.coalesce(F.sum(F.when(where, value)), F.lit(0))
+    is_new, is_lost = F.col("old").isNull(), F.col("new").isNull()
+    margins = commodities.groupBy("year", "country").agg(
+        total(F.col("new"), is_new).alias("new_amount"),
+        total(F.col("old"), is_lost).alias("lost_amount"),
+        total(change, change.isNotNull()).alias("continuing_change"),
+        F.count_if(is_new).alias("new_codes"),
+        F.count_if(is_lost).alias("lost_codes"),
+        F.count(change).alias("continuing_codes"),
+    )
+    # A year's few countries tell whether anything was sold in it, and in the year before.
+    countries = Window.partitionBy("year")
+    sold = lambda codes: F.max(F.col(codes) + F.col("continuing_codes")).over(countries) > 0
+    return margins.select("*", sold("new_codes").alias("sold"), sold("lost_codes").alias("sold_before")).where("sold AND sold_before").drop("sold", "sold_before")

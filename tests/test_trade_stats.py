@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hsledger.operators.upsert import merge_by_month
-from hsledger.plans import deliveries, master_reports, reconciliation, trade_indexes
+from hsledger.plans import deliveries, master_history, master_reports, reconciliation, trade_indexes
 from hsledger.plans import dimensions as dim
 from hsledger.plans import record_audits as audits
 from hsledger.plans import trade_stats as stats
@@ -50,6 +50,9 @@ CASES = [
     (deliveries.merge_record_deliveries, deliveries.DELIVERY_REPORT_SQL),
     (trade_indexes.export_price_index, trade_indexes.EXPORT_PRICE_INDEX_SQL),
     (trade_indexes.trade_value_by_section_year, trade_indexes.TRADE_VALUE_BY_SECTION_YEAR_SQL),
+    (trade_indexes.export_growth_margins, trade_indexes.EXPORT_GROWTH_MARGINS_SQL),
+    (master_history.hs_master_history, master_history.HS_MASTER_HISTORY_SQL),
+    (master_history.complete_trade_master, master_history.COMPLETE_TRADE_MASTER_SQL),
     (reconciliation.trade_drop_reasons, reconciliation.TRADE_DROP_REASONS_SQL),
     (master_reports.check_log_trend, master_reports.CHECK_LOG_TREND_SQL),
     (dim.country_region_conflicts, dim.COUNTRY_REGION_CONFLICTS_SQL),
