@@ -19,12 +19,19 @@ copies or hold the same passages. No pairs are formed there. Similar texts with
 fewer than five other common segments have at least five hot ones. Texts with so
 many are sketched again with more and fuller segments, which only near copies
 share. Where even these are hot, texts are compared with one member of each
-segment, another one in each round, until a round finds no new link. That joins
-large groups cheaply. Links still missing between these texts are then found by
-an exact join on the shingles that different groups share.
+segment. Every round takes other segments, until one adds links for less than a
+hundredth of the texts. That joins large groups cheaply. Links still missing between these texts are then
+found by an exact join on the shingles that different groups share.
 
-Every pair found is verified on the complete sets. Texts with equal sets are one
-node throughout, so copies cost nothing; sets are told apart by 64-bit hashes.
+Before the sets of a pair are brought together, their *parity bits* are
+compared: 512 bits, each telling whether an odd number of shingles fell on it. A
+shingle that only one set has flips one bit, so sets with more differing bits
+than similar sets may have differing shingles need no further look. This never
+loses a link. Sets of more than about a thousand shingles mostly pass.
+
+Every pair left is verified on the complete sets. Texts with equal sets are one
+node throughout and count once in every segment; sets are told apart by 64-bit
+hashes.
 
 Null and blank texts have no shingles and no links. Rows repeated under one id
 count as one document with the component of any of them. Rows without an id get
@@ -34,10 +41,12 @@ no component. An empty input gives an empty result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hsledger.llm.batches import pieces
@@ -48,6 +57,10 @@ from hsledger.sources.tables import table_path, written
 
 # Segments shared by more sets are hot. Pairs count from SHARED common segments on.
 HOT, SHARED = 24, 5
+# Parity bits of a set, in words of 64 bits.
+BIT_WORDS = 8
+# Members of hot segments are compared over this part of the segments in each round.
+ROUNDS = 16
 
 
 @dataclass(frozen=True)
@@ -122,16 +135,35 @@ def sketched(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, node long, n_shingles long, keys array<long>")
 
 
+def parity_bits(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """``BIT_WORDS`` words of parity bits for each set; two sets differ in at most as many bits as shingles."""
+    dealt = mixed(shingles + np.uint64(11)) % np.uint64(64 * BIT_WORDS)
+    word = np.repeat(np.arange(len(sizes)), sizes) * BIT_WORDS + (dealt >> np.uint64(6)).astype(np.int64)
+    bits = np.zeros(len(sizes) * BIT_WORDS, np.uint64)
+    np.bitwise_xor.at(bits, word, np.uint64(1) << (dealt & np.uint64(63)))
+    return bits
+
+
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two sets, each given as a struct of ``size`` and ``bits``, can share ``percent`` of their union."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    differing = reduce(add, (F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BIT_WORDS)))
+    alike = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
+    return alike & (differing * (100 + percent) <= (size_a + size_b) * (100 - percent))
+
+
 def _sets(docs: DataFrame) -> DataFrame:
-    """node and its sorted shingles for every row of ``docs`` (node, text)."""
+    """node, its sorted shingles, and their number and parity bits as ``brief``, for every row of ``docs`` (node, text)."""
 
     def run(batches):
         for piece in pieces(batches, "text"):
             sizes, shingles = shingle_sets(piece.column("text"))
             same = pa.array(set_ids(sizes, shingles) == piece.column("node").to_numpy())
-            yield pa.RecordBatch.from_arrays([piece.column("node"), _lists(shingles, sizes)], ["node", "shingles"]).filter(same)
+            bits = _lists(parity_bits(sizes, shingles), np.full(len(sizes), BIT_WORDS))
+            brief = pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), bits], ["size", "bits"])
+            yield pa.RecordBatch.from_arrays([piece.column("node"), _lists(shingles, sizes), brief], ["node", "shingles", "brief"]).filter(same)
 
-    return docs.mapInArrow(run, "node long, shingles array<long>")
+    return docs.mapInArrow(run, "node long, shingles array<long>, brief struct<size: long, bits: array<long>>")
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -139,12 +171,13 @@ def _stored(df: DataFrame) -> DataFrame:
 
 
 def _members(keys: DataFrame) -> DataFrame:
-    """(key, node, n) for the keys that several nodes share, with the number of rows that have the key.
+    """(key, node, n) for the keys that several nodes share, with the number of these nodes.
 
-    ``keys`` holds (key, node). Most keys belong to one node and end in the first grouping.
+    ``keys`` holds (key, node), once per copy. Most keys belong to one node and end in the first grouping.
     """
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n")).where("first < last")
-    return _stored(keys.join(shared.select("key", "n"), "key").distinct())
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    members = _stored(keys.join(shared.select("key"), "key").distinct())
+    return _stored(members.join(members.groupBy("key").agg(F.count("*").alias("n")), "key"))
 
 
 def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -163,6 +196,12 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, poor
 
 
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and parity bits allow enough similarity."""
+    one, other = (sets.select(F.col("node").alias(x), F.col("brief").alias(f"brief_{x}")) for x in "ab")
+    return pairs.join(one, "a").join(other, "b").where(_may_be_similar("brief_a", "brief_b", percent)).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     small, large = F.least(F.size("set_a"), F.size("set_b")), F.greatest(F.size("set_a"), F.size("set_b"))
@@ -194,33 +233,33 @@ def link_sets(docs: DataFrame, rows: DataFrame, percent: int = 75) -> DataFrame:
     fuller = _stored(sets.join(poor, "node").mapInArrow(full, "node long, keys array<long>"))
     members = _members(fuller.select("node", F.explode("keys").alias("key")))
     more_pairs, poor = _candidates(members)
-    links = _stored(_verified(pairs.union(more_pairs).distinct(), sets, percent))
+    likely = _stored(_likely(pairs.union(more_pairs).distinct(), sets, percent))
+    links = _stored(_verified(likely, sets, percent))
     poor = _stored(poor)
     return _link_hot(members.where(F.col("n") > HOT).join(poor, "node").select("key", "node"), links, _stored(sets.join(poor, "node")), percent)
 
 
 def _link_hot(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Adds links between members of hot keys, comparing each with one member per key and round."""
-    members = _stored(members.join(sets.select("node", F.size("shingles").alias("size")).distinct(), "node"))
-    turn = 0
+    members, few, turn = _stored(members), sets.count() // 100, 0
     while not members.isEmpty():
         groups = components(links).withColumnRenamed("component", "group")
-        known = members.join(groups, "node", "left").select("key", "node", "size", F.coalesce("group", "node").alias("group"))
+        taken = members.where(F.pmod("key", F.lit(ROUNDS)) == turn % ROUNDS)
+        known = taken.join(sets.select("node", "brief"), "node").join(groups, "node", "left").select("key", "node", "brief", F.coalesce("group", "node").alias("group"))
         # The first round compares with few nodes, which connects near copies; later ones with another node for each key.
         order = F.xxhash64("node", F.col("key") if turn else F.lit(0), F.lit(turn))
-        best = F.min(F.struct(order.alias("order"), F.col("node"), F.col("group"), F.col("size")))
-        one = known.groupBy("key").agg(best.alias("one"))
-        alike = 100 * F.least("size", "one.size") >= percent * F.greatest("size", "one.size")
+        one = known.groupBy("key").agg(F.min_by(F.struct("node", "group", "brief"), order).alias("one"))
         pairs = (
             known.join(one, "key")
-            .where((F.col("group") != F.col("one.group")) & alike)
+            .where((F.col("group") != F.col("one.group")) & _may_be_similar("brief", "one.brief", percent))
             .select(F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b"))
             .distinct()
         )
         new = _stored(_verified(pairs, sets, percent))
-        if turn and new.isEmpty():
-            return _stored(links.union(_links_between(sets, groups, percent)))
         links, turn = _stored(links.union(new)), turn + 1
+        if turn > 1 and new.count() <= few:
+            groups = components(links).withColumnRenamed("component", "group")
+            return _stored(links.union(_links_between(sets, groups, percent)))
     return links
 
 
@@ -232,8 +271,8 @@ def _links_between(sets: DataFrame, groups: DataFrame, percent: int) -> DataFram
     link. Of the others, two similar sets must share one of their rarest: as
     many as a set can lack of its shared shingles, and one more.
     """
-    size = F.size("shingles")
-    words = _stored(sets.join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"), size.alias("size"), F.explode("shingles").alias("shingle")))
+    grouped = sets.join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"), "brief.size", "shingles")
+    words = _stored(grouped.select("node", "group", "size", F.explode("shingles").alias("shingle")))
     common = words.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.count("*").alias("n")).where("first < last")
     needed = F.ceil(F.col("size") * percent / 100).cast("int")
     rare = (
@@ -243,10 +282,10 @@ def _links_between(sets: DataFrame, groups: DataFrame, percent: int) -> DataFram
         .where(F.size("found") >= needed)
         .select("node", "group", "size", F.explode(F.slice("found", F.lit(1), F.size("found") - needed + 1)).alias("rare"))
     )
-    rare = _stored(rare.select("node", "group", "size", "rare.shingle"))
-    one, other = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "group", "size"))) for x in "ab")
-    alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    pairs = one.join(other, "shingle").where((F.col("group_a") < F.col("group_b")) & alike).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    rare = _stored(rare.select("node", "group", "rare.shingle").join(sets.select("node", "brief"), "node"))
+    one, other = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "group", "brief"))) for x in "ab")
+    different = (F.col("group_a") < F.col("group_b")) & _may_be_similar("brief_a", "brief_b", percent)
+    pairs = one.join(other, "shingle").where(different).select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
     return _verified(pairs, sets, percent)
 
 

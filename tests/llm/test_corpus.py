@@ -190,11 +190,24 @@ def test_copies_of_a_short_text_keep_its_links(spark):
     assert {r.component_id for r in jaccard_join.similar_texts(df).collect()} == {0}
 
 
+def test_parity_bits_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 40, 300, 3000):
+        one = rng.integers(0, 1 << 62, size, dtype=np.uint64)
+        for changed in {0, 1, size // 10, size // 2, size}:
+            other = np.concatenate([one[changed:], rng.integers(0, 1 << 62, changed // 2, dtype=np.uint64)])
+            bits = jaccard_join.parity_bits(np.array([size, 0, len(other)]), np.concatenate([one, other])).reshape(3, -1)
+            assert not bits[1].any()
+            assert np.bitwise_count(bits[0] ^ bits[2]).sum() <= changed + changed // 2
+
+
 def test_every_similar_pair_behind_one_common_key_is_linked(spark):
     # Twenty pairs of sets that share seven of eight shingles, and one key that all forty sets have.
     sets = [(2 * i + j, [1000 * i + n for n in range(7)] + [1000 * i + 10 + j]) for i in range(20) for j in (0, 1)]
     members = spark.createDataFrame([(1, node) for node, _ in sets], "key long, node long")
-    links = jaccard_join._link_hot(members, spark.createDataFrame([], "a long, b long"), spark.createDataFrame(sets, "node long, shingles array<long>"), 75)
+    bits = jaccard_join.parity_bits(np.full(40, 8), np.array([s for _, one in sets for s in one], np.uint64)).view(np.int64).reshape(40, -1).tolist()
+    table = spark.createDataFrame([(*one, (8, b)) for one, b in zip(sets, bits)], "node long, shingles array<long>, brief struct<size: long, bits: array<long>>")
+    links = jaccard_join._link_hot(members, spark.createDataFrame([], "a long, b long"), table, 75)
     assert {tuple(r) for r in links.collect()} == {(2 * i, 2 * i + 1) for i in range(20)}
 
 
