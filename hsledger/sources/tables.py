@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,8 +58,42 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_base(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def finished_table(spark: SparkSession, folder: str) -> str | None:
+    """The path of a table directly under ``folder`` whose writing ended well, if there is one."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    tables = [status.getPath() for status in fs.listStatus(place)] if fs.exists(place) else []
+    return min((table.toString() for table in tables if fs.exists(table.suffix("/_SUCCESS"))), default=None)
+
+
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Folders written since the innermost ``passing_tables`` began; None outside of any.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that ``written`` makes inside, at the end or after an error."""
+    outer, made = _passing.get(), []
+    _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.set(outer)
+        for path in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def results_only(spark: SparkSession, build: Callable[[], tuple[DataFrame, ...]], purpose: str) -> tuple[DataFrame, ...]:
+    """The tables that ``build`` returns, written; all others that it wrote on the way are removed."""
+    outer = _passing.get()
+    with passing_tables(spark):
+        results = build()
+        _passing.set(outer)
+        return tuple(written(table, purpose) for table in results)
+
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet to a fresh folder under the checkpoint folder, and read again.
@@ -68,6 +105,8 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path, before = shared_dir(spark, purpose), spark.conf.get(FREE_SHUFFLES, "false")
+    if (made := _passing.get()) is not None:
+        made.append(path)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
         df.write.parquet(path)
