@@ -12,9 +12,11 @@ PIECE_BYTES = 4_000_000
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices whose values in ``column`` hold at most ``max_bytes`` together; a longer value is a slice of its own."""
+    """Slices whose values in ``column`` (strings or lists of longs) hold at most ``max_bytes`` together; a longer value is a slice of its own."""
     for batch in batches:
-        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
+        values = batch.column(column)
+        lengths = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
+        sizes = np.asarray(pc.fill_null(lengths, 0), dtype=np.int64)
         start, held = 0, 0
         for i, size in enumerate(sizes.tolist()):
             if held and held + size > max_bytes:

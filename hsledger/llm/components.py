@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hsledger.sources.tables import written
+from hsledger.sources.tables import results_only, written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -14,7 +14,12 @@ def components(links: DataFrame) -> DataFrame:
     Each round, every node takes the smallest label around it and then its
     label's own label, so chains shorten by more than half per round. Rounds end
     when no label changes; each writes its labels to the shared checkpoint folder.
+    Only the last ones stay there.
     """
+    return results_only(links.sparkSession, lambda: (_labelled(links),), "components")[0]
+
+
+def _labelled(links: DataFrame) -> DataFrame:
     both = written(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
     labels = written(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "node"), "labels")
     while True:

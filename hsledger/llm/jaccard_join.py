@@ -53,7 +53,7 @@ from hsledger.llm.batches import pieces
 from hsledger.llm.components import components
 from hsledger.llm.rows import text_or_empty
 from hsledger.llm.shingles import mixed, shingle_sets
-from hsledger.sources.tables import table_path, written
+from hsledger.sources.tables import results_only, table_path, written
 
 # Segments shared by more sets are hot. Pairs count from SHARED common segments on.
 HOT, SHARED = 24, 5
@@ -214,29 +214,39 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (small + large - shared)).select("a", "b")
 
 
-def link_sets(docs: DataFrame, rows: DataFrame, percent: int = 75) -> DataFrame:
-    """All links (a, b) between nodes needed to connect similar sets; ``rows`` is the stored result of ``sketched``."""
-    keys = rows.where("id IS NOT NULL").select("node", F.explode("keys").alias("key"))
-    pairs, poor = _candidates(_members(keys))
-    pairs, poor = _stored(pairs), _stored(poor)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(poor).distinct()
-    one_each = rows.join(wanted, "node").groupBy("node").agg(F.min("id").alias("id"))
-    sets = _stored(_sets(docs.join(one_each, "id").select("node", "text")))
+def _first_look(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """id, node and n_shingles of every row, and what ``_candidates`` finds by their sketches."""
+    rows = _stored(sketched(texts))
+    return rows.drop("keys"), *_candidates(_members(rows.where("id IS NOT NULL").select("node", F.explode("keys").alias("key"))))
+
+
+def _fuller_look(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What ``_candidates`` finds by fuller sketches of ``sets``, and the hot keys (key, node) of the nodes left open."""
 
     def full(batches):
-        for batch in batches:
-            shingles = batch.column("shingles")
+        for piece in pieces(batches, "shingles"):
+            shingles = piece.column("shingles")
             sizes = np.diff(shingles.offsets.to_numpy())
             again = sketch_keys(sizes, shingles.flatten().to_numpy().view(np.uint64), FULL)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), _lists(*again)], ["node", "keys"])
+            yield pa.RecordBatch.from_arrays([piece.column("node"), _lists(*again)], ["node", "keys"])
+
+    fuller = sets.select("node", "shingles").mapInArrow(full, "node long, keys array<long>")
+    members = _members(_stored(fuller).select("node", F.explode("keys").alias("key")))
+    pairs, poor = _candidates(members)
+    poor = _stored(poor)
+    return pairs, poor, members.where(F.col("n") > HOT).join(poor, "node").select("key", "node")
+
 
-    fuller = _stored(sets.join(poor, "node").mapInArrow(full, "node long, keys array<long>"))
-    members = _members(fuller.select("node", F.explode("keys").alias("key")))
-    more_pairs, poor = _candidates(members)
+def _links(texts: DataFrame, rows: DataFrame, pairs: DataFrame, poor: DataFrame, percent: int) -> DataFrame:
+    """All links (a, b) between nodes needed to connect similar sets, from the results of ``_first_look``."""
+    spark = texts.sparkSession
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(poor).distinct()
+    one_each = rows.join(wanted, "node").groupBy("node").agg(F.min("id").alias("id"))
+    sets = _stored(_sets(texts.join(one_each, "id").select("node", "text")))
+    more_pairs, still_poor, hot = results_only(spark, lambda: _fuller_look(sets.join(poor, "node")), "jaccard")
     likely = _stored(_likely(pairs.union(more_pairs).distinct(), sets, percent))
     links = _stored(_verified(likely, sets, percent))
-    poor = _stored(poor)
-    return _link_hot(members.where(F.col("n") > HOT).join(poor, "node").select("key", "node"), links, _stored(sets.join(poor, "node")), percent)
+    return _link_hot(hot, links, _stored(sets.join(still_poor, "node")), percent)
 
 
 def _link_hot(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -297,8 +307,9 @@ def similar_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", p
     if percent < 75:
         raise ValueError("the sketches are made for similarities of 75 percent or more")
     texts = docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text"))
-    rows = _stored(sketched(texts))
-    groups = components(link_sets(texts, rows, percent))
+    spark = docs.sparkSession
+    rows, pairs, poor = results_only(spark, lambda: _first_look(texts), "jaccard")
+    groups = results_only(spark, lambda: (components(_links(texts, rows, pairs, poor, percent)),), "jaccard")[0]
     of_rows = rows.select("id", "node", "n_shingles").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = of_rows.where("n_shingles > 0").groupBy("group").agg(F.min("id").alias("component_id"))
     # Texts without shingles stand alone.

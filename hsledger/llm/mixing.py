@@ -85,8 +85,9 @@ def mix_sources(
     tokens: Column | None = None,
     text: str = "text",
     doc_id: str = "doc_id",
+    epoch: str | None = "epoch",
 ) -> DataFrame:
-    """The input's rows, each as often as it is taken, with its ``epoch`` from 0.
+    """The input's rows, each as often as it is taken, with its number from 0 in a column named by ``epoch``, if any.
 
     ``weights`` maps paths such as ``("en",)`` or ``("en", "web")`` to weights
     among siblings. ``budget`` is in tokens; without it, ``budget_share`` of all
@@ -133,7 +134,8 @@ def mix_sources(
         F.col("cut_slice").isNull() | (slice_of < F.col("cut_slice")) | ((slice_of == F.col("cut_slice")) & F.coalesce(place <= F.col("last_place"), F.lit(False)))
     )
     times = F.col("whole_epochs") + taken_again.cast("int")
-    return unpacked(rows.withColumn("times", times).where("times > 0").withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1))), "_epoch").withColumnRenamed("_epoch", "epoch")
+    taken = rows.withColumn("times", times).where("times > 0").withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    return unpacked(taken, *([] if epoch is None else [F.col("_epoch").alias(epoch)]))
 
 
 # Weights of the languages; sources within a language count alike.

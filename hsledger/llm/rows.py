@@ -13,8 +13,8 @@ def packed(df: DataFrame, **derived: Column) -> DataFrame:
     return df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias(ROW), *(c.alias(n) for n, c in derived.items()))
 
 
-def unpacked(df: DataFrame, *more: str) -> DataFrame:
-    """The input columns again, followed by the columns named in ``more``."""
+def unpacked(df: DataFrame, *more: str | Column) -> DataFrame:
+    """The input columns again, followed by the columns in ``more``."""
     return df.select(f"{ROW}.*", *more)
 
 
