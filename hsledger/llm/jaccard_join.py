@@ -221,7 +221,7 @@ def _first_look(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def _fuller_look(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What ``_candidates`` finds by fuller sketches of ``sets``, and the hot keys (key, node) of the nodes left open."""
+    """What ``_candidates`` finds by fuller sketches of ``sets``, and the members (key, node) of their hot keys."""
 
     def full(batches):
         for piece in pieces(batches, "shingles"):
@@ -232,9 +232,7 @@ def _fuller_look(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
     fuller = sets.select("node", "shingles").mapInArrow(full, "node long, keys array<long>")
     members = _members(_stored(fuller).select("node", F.explode("keys").alias("key")))
-    pairs, poor = _candidates(members)
-    poor = _stored(poor)
-    return pairs, poor, members.where(F.col("n") > HOT).join(poor, "node").select("key", "node")
+    return *_candidates(members), members.where(F.col("n") > HOT).select("key", "node")
 
 
 def _links(texts: DataFrame, rows: DataFrame, pairs: DataFrame, poor: DataFrame, percent: int) -> DataFrame:
@@ -250,9 +248,9 @@ def _links(texts: DataFrame, rows: DataFrame, pairs: DataFrame, poor: DataFrame,
 
 
 def _link_hot(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Adds links between members of hot keys, comparing each with one member per key and round."""
-    members, few, turn = _stored(members), sets.count() // 100, 0
-    while not members.isEmpty():
+    """Adds links between those members of hot keys that are in ``sets``, comparing each with one member per key and round."""
+    few, turn = sets.count() // 100, 0
+    while not sets.isEmpty():
         groups = components(links).withColumnRenamed("component", "group")
         taken = members.where(F.pmod("key", F.lit(ROUNDS)) == turn % ROUNDS)
         known = taken.join(sets.select("node", "brief"), "node").join(groups, "node", "left").select("key", "node", "brief", F.coalesce("group", "node").alias("group"))
