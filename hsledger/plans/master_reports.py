@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hsledger.functions.text import DEPTH_MARK, ustrip
 from hsledger.operators.quality import MASTER_CHECK_COLUMNS, master_quality_report as quality_report
-from hsledger.sources.tables import read_table
+from hsledger.sources.tables import read_table, shared_dir, written
 
 LABEL_COLUMNS = [f"level{d}" for d in range(6)]
 
@@ -64,9 +64,14 @@ LATERAL (VALUES
 """
 
 
-def master_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 23 data-quality counts of every year's master."""
-    return quality_report(_master(spark, tables_dir))
+def master_quality_report(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """The 23 data-quality counts of every year's master, also added to the check log at ``log_dir``.
+
+    By default that is a new log under the shared checkpoint folder.
+    """
+    report = written(quality_report(_master(spark, tables_dir)), "quality-report")
+    append_check_log(report, log_dir or shared_dir(spark, "check-log"))
+    return report
 
 
 def append_check_log(report: DataFrame, log_dir: str, run_ts: dt.datetime | None = None, prefix: str = "hs_check_log") -> DataFrame:

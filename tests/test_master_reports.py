@@ -24,8 +24,9 @@ def test_master_report_matches_sql(spark, mid_dir, odd_dir, which, query, sql):
     assert_same_rows(query(spark, tables_dir), duck_rows(sql, tables_dir))
 
 
-def test_quality_report_has_23_ordered_checks(spark, mid_dir):
-    report = mr.master_quality_report(spark, mid_dir)
+def test_quality_report_has_23_ordered_checks(spark, mid_dir, tmp_path):
+    report = mr.master_quality_report(spark, mid_dir, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select(*report.columns), [tuple(r) for r in report.collect()])
     rows = report.where("year = 2017").orderBy("check_pos").collect()
     assert [r.check_pos for r in rows] == list(range(1, 24))
     assert [r.column for r in rows[:12]] == mr.MASTER_CHECK_COLUMNS
