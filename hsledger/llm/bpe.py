@@ -23,6 +23,7 @@ import json
 import os
 import re
 import struct
+import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -44,8 +45,8 @@ PYTHON_ONLY_SPACE = re.compile("[\x1c-\x1f]")
 # Stands for the end-of-word suffix, so that a word's end is one character.
 WORD_END = "\n"
 NEVER = 1 << 60
-# Words whose encoding a process remembers.
-REMEMBERED = 400_000
+# What an encoder remembers: about so many bytes of words with their ids, and so many pairs of tokens.
+REMEMBERED_BYTES, REMEMBERED_PAIRS = 64_000_000, 200_000
 
 
 def byte_letters() -> list[str]:
@@ -91,6 +92,7 @@ class Encoder:
         self.automaton.make_automaton()
         self.compatible: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.held = 0
         # The decoding table: every token's text and a space, as the library joins them, by offsets.
         texts = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         entries = [(texts.get(i, "") + " ").encode() for i in range(max(texts) + 1)]
@@ -111,6 +113,8 @@ class Encoder:
         """Whether no merge crosses the boundary. Of equal ranks, the merge further left comes first."""
         known = self.compatible.get((left, right))
         if known is None:
+            if len(self.compatible) >= REMEMBERED_PAIRS:
+                self.compatible.clear()
             known = self.compatible[left, right] = not any(
                 (rank := self.merges.get((a, b), NEVER)) < a_until and rank <= b_until and rank < NEVER
                 for a, a_until in self.edge(left, 1)
@@ -155,9 +159,12 @@ class Encoder:
             packed = pack_ids(self.encode_word(letters + self.end))
         else:
             packed = b"".join([self.known.get(w) or self.encode_chunk(w) for w in words])
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
         self.known[chunk] = packed
+        # With some hundred bytes for the entry itself.
+        self.held += sys.getsizeof(chunk) + sys.getsizeof(packed) + 100
+        if self.held > REMEMBERED_BYTES:
+            self.known.clear()
+            self.held = 0
         return packed
 
     def encode(self, text: str) -> bytes:

@@ -89,6 +89,21 @@ def test_word_encoding_matches_the_library(docs):
     assert Counter((r.doc_id, bytes(r.token_ids), r.decoded) for r in encoded) == expected
 
 
+def test_remembered_words_are_bounded_in_bytes(monkeypatch):
+    # Invented words, among them long ones without spaces.
+    rng = random.Random(2)
+    text = " ".join([invented(rng, 300), "".join(rng.choices("天地玄黄宇宙洪荒", k=3000)), invented(rng, 300)])
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        own = bpe.Encoder(file.read())
+    whole = own.encode(text)
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 5000)
+    monkeypatch.setattr(bpe, "REMEMBERED_PAIRS", 10)
+    own.known.clear()
+    own.compatible.clear()
+    assert own.encode(text) == whole
+    assert sum(len(w.encode()) + len(ids) for w, ids in own.known.items()) < 5000 and len(own.compatible) <= 10
+
+
 def test_token_counts_match_the_library_whole_and_in_chunks(docs):
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     size = lambda t: len(library.encode(t, add_special_tokens=False).ids)
