@@ -46,7 +46,7 @@ PYTHON_ONLY_SPACE = re.compile("[\x1c-\x1f]")
 WORD_END = "\n"
 NEVER = 1 << 60
 # What an encoder remembers: about so many bytes of words with their ids, and so many pairs of tokens.
-REMEMBERED_BYTES, REMEMBERED_PAIRS = 64_000_000, 200_000
+REMEMBERED_BYTES, REMEMBERED_PAIRS = 100_000_000, 500_000
 
 
 def byte_letters() -> list[str]:
