@@ -34,10 +34,12 @@ from hsledger.sources.tables import read_table, shared_dir, table_path, written
 
 
 def _stream_of(spark: SparkSession, source_dir: str, glob: str, schema, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", glob)
+    """A stream of what matches ``glob`` in ``source_dir``: single files, and all files of matching folders."""
+    reader = spark.readStream.format("parquet").schema(schema).option("basePath", source_dir)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(source_dir)
+    # In braces even a plain name is a pattern; without one Spark takes the path itself, maybe a file, as basePath.
+    return reader.load(os.path.join(source_dir, f"{{{glob}}}"))
 
 
 def run_available(query) -> None:

@@ -90,6 +90,14 @@ def test_stream_trade_report_matches_batch(spark, mid_dir, tmp_path):
     assert_same_rows(got, duck_rows(record_audits.CURRENT_TRADE_SQL, mid_dir))
 
 
+def test_record_streams_read_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
+    _split_parquet(table_path(small_dir, "stat_records"), table_path(str(tmp_path), "stat_records"), 3, "fetched_at")
+    for name in ("dataset_catalog", "month_codes", "hs_master", "country_regions"):
+        os.symlink(table_path(small_dir, name), table_path(str(tmp_path), name))
+    assert_same_rows(jobs.stream_monthly_totals(spark, str(tmp_path)), duck_rows(trade_stats.STREAM_MONTHLY_TOTALS_SQL, small_dir))
+    assert_same_rows(jobs.stream_trade_report(spark, str(tmp_path)), duck_rows(record_audits.CURRENT_TRADE_SQL, small_dir))
+
+
 EXACT_DISTINCT_SQL = f"""
 WITH r AS ({trade_stats.RECORD_VIEW_SQL})
 SELECT year, country, count(DISTINCT cat01_code) FROM r
