@@ -98,6 +98,12 @@ def test_record_streams_read_a_table_stored_as_a_folder(spark, small_dir, tmp_pa
     assert_same_rows(jobs.stream_trade_report(spark, str(tmp_path)), duck_rows(record_audits.CURRENT_TRADE_SQL, small_dir))
 
 
+def test_page_stream_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
+    _split_parquet(table_path(small_dir, "stat_responses"), table_path(str(tmp_path), "stat_responses"), 3, "page_id", repeat_first=True)
+    parsed = [tuple(r) for r in responses.parse_stat_responses(spark, small_dir).collect()]
+    assert_same_rows(jobs.stream_parse_responses(spark, str(tmp_path)), parsed)
+
+
 EXACT_DISTINCT_SQL = f"""
 WITH r AS ({trade_stats.RECORD_VIEW_SQL})
 SELECT year, country, count(DISTINCT cat01_code) FROM r
