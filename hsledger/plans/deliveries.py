@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hsledger.functions.text import AMOUNT_MEASURE, token, value_number
+from hsledger.functions.text import AMOUNT_MEASURE, row_digest, token, value_number
 from hsledger.operators.records import RECORD_COLUMNS, RECORD_KEY
 from hsledger.operators.upsert import merge_by_month
 from hsledger.sources.tables import read_table, shared_dir
@@ -94,11 +94,15 @@ def delivery_report(records: DataFrame) -> DataFrame:
 
     Deliveries count in the order of their fetch time, whatever order they
     landed in. A key is revised if its set of value texts differs from that of
-    its delivery before.
+    its delivery before. Only counts are wanted, so a digest stands for the key's
+    texts; rows are dealt by it once, which serves all steps up to the counts.
     """
+    key = [*SERIES, "item"]
+    item = row_digest(*(c for c in RECORD_KEY if c not in SERIES)).alias("item")
+    dealt = records.select(*SERIES, item, "fetched_at", "value").repartition(*key)
     texts = F.struct(F.sort_array(F.collect_set("value")).alias("texts"), F.max(F.col("value").isNull()).alias("has_null"))
-    delivered = records.groupBy(*RECORD_KEY, "fetched_at").agg(texts.alias("values"))
-    before = F.lag("values").over(Window.partitionBy(*RECORD_KEY).orderBy("fetched_at"))
+    delivered = dealt.groupBy(*key, "fetched_at").agg(texts.alias("values"))
+    before = F.lag("values").over(Window.partitionBy(*key).orderBy("fetched_at"))
     counts = delivered.withColumn("before", before).groupBy(*SERIES, "fetched_at").agg(
         F.count_if(F.col("before").isNull()).alias("new_keys"),
         F.count_if(F.col("before") != F.col("values")).alias("revised_keys"),

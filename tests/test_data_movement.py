@@ -3,12 +3,28 @@
 from __future__ import annotations
 
 import os
+import re
 
 
 from hsledger.operators.upsert import merge_by_month
+from hsledger.plans import deliveries
 from hsledger.sources.tables import checkpoint_base, read_table
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _dealt_by(df):
+    """The columns by which each shuffle of the plan deals its rows."""
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _plan(df))
+
+
+def test_delivery_report_moves_no_key_texts(spark, small_dir):
+    dealt = _dealt_by(deliveries.delivery_report(read_table(spark, small_dir, "stat_records")))
+    assert dealt and not any("cat01_code" in columns for columns in dealt)
+
+
 def test_merge_by_month_stores_no_table_on_the_way(spark, small_dir, tmp_path):
     before = set(os.listdir(checkpoint_base(spark)))
     merge_by_month(spark, str(tmp_path / "table"), read_table(spark, small_dir, "stat_records"))
