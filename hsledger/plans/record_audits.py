@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hsledger.functions.text import token, ustrip
+from hsledger.functions.text import row_digest, token, ustrip
 from hsledger.operators import records as rec
 from hsledger.sources.tables import read_table, shared_dir
 
@@ -169,7 +169,9 @@ FROM g GROUP BY year, month
 def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (year, month): landed records, distinct records (null equal to null) and the repeats."""
     records = _records(spark, tables_dir)
-    per_row = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("n"))
+    # As text, a time would depend on the session's time zone.
+    values = (F.unix_micros(c) if kind == "timestamp" else c for c, kind in records.dtypes)
+    per_row = records.groupBy("year", "month", row_digest(*values).alias("record")).agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy("year", "month").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
