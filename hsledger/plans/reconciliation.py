@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hsledger.functions.text import AMOUNT_MEASURE, QUANTITY2_MEASURE
+from hsledger.functions.text import AMOUNT_MEASURE, QUANTITY2_MEASURE, row_digest
 from hsledger.operators import records as rec
 from hsledger.sources import responses as rs
 from hsledger.sources.tables import read_table
@@ -81,9 +81,10 @@ def compare_feeds(pages: DataFrame, landed: DataFrame) -> DataFrame:
     repeated records are added up before the shuffle and no join is needed.
     """
     series, fields = ["dataset_id", "year", "month"], list(rs.RECORD_FIELDS)
-    side = lambda df, parsed: df.select(*series, *(F.nullif(c, F.lit("")).alias(c) for c in fields), F.lit(parsed).alias("parsed"))
+    record = row_digest(*(F.nullif(c, F.lit("")) for c in fields)).alias("record")
+    side = lambda df, parsed: df.select(*series, record, F.lit(parsed).alias("parsed"))
     both = side(rs.parse_records(pages), True).unionByName(side(landed, False))
-    per_record = both.groupBy(*series, *fields).agg(F.count_if("parsed").alias("in_pages"), F.count_if(~F.col("parsed")).alias("in_landed"))
+    per_record = both.groupBy(*series, "record").agg(F.count_if("parsed").alias("in_pages"), F.count_if(~F.col("parsed")).alias("in_landed"))
     counts = per_record.groupBy(*series).agg(
         F.sum("in_pages").alias("page_records"), F.sum("in_landed").alias("landed_records"), F.count_if((F.col("in_pages") > 0) & (F.col("in_landed") > 0)).alias("shared_records")
     )

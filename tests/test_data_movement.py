@@ -7,7 +7,7 @@ import re
 
 
 from hsledger.operators.upsert import merge_by_month
-from hsledger.plans import deliveries, record_audits
+from hsledger.plans import deliveries, reconciliation, record_audits
 from hsledger.sources.tables import checkpoint_base, read_table
 
 
@@ -25,6 +25,11 @@ def test_duplicate_report_moves_no_record_texts(spark, small_dir):
     assert dealt and not any("cat01_code" in columns for columns in dealt)
 
 
+def test_feeds_are_compared_without_moving_record_texts(spark, small_dir):
+    dealt = _dealt_by(reconciliation.response_vs_record_reconciliation(spark, small_dir))
+    assert dealt and not any("cat01_code" in columns for columns in dealt)
+
+
 def test_delivery_report_moves_no_key_texts(spark, small_dir):
     dealt = _dealt_by(deliveries.delivery_report(read_table(spark, small_dir, "stat_records")))
     assert dealt and not any("cat01_code" in columns for columns in dealt)
