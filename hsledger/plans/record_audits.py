@@ -38,10 +38,12 @@ def restated_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Distinct fetches and values are counted from sets that hold one entry per
     distinct fetch or value of the key, so a key's state stays bounded by its
-    deliveries, and the aggregation is partial on the map side without the
-    row expansion that several distinct counts would need.
+    deliveries, without the row expansion that several distinct counts would
+    need. Most keys have one delivery, so rows are dealt by key first: sets made
+    before that would save nothing and overflow memory.
     """
-    per_key = _records(spark, tables_dir).groupBy(*rec.RECORD_KEY).agg(
+    records = _records(spark, tables_dir).select(*rec.RECORD_KEY, "fetch_id", "fetched_at", "value")
+    per_key = records.repartition(*rec.RECORD_KEY).groupBy(*rec.RECORD_KEY).agg(
         F.size(F.collect_set("fetch_id")).cast("bigint").alias("fetches"),
         (F.size(F.collect_set("value")) + F.max(F.col("value").isNull().cast("int"))).cast("bigint").alias("distinct_values"),
         F.min("fetched_at").alias("first_fetched_at"),

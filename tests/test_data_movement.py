@@ -35,6 +35,11 @@ def test_delivery_report_moves_no_key_texts(spark, small_dir):
     assert dealt and not any("cat01_code" in columns for columns in dealt)
 
 
+def test_restated_periods_builds_sets_only_after_dealing_by_key(spark, small_dir):
+    plan = _plan(record_audits.restated_periods(spark, small_dir))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
+
+
 def test_merge_by_month_stores_no_table_on_the_way(spark, small_dir, tmp_path):
     before = set(os.listdir(checkpoint_base(spark)))
     merge_by_month(spark, str(tmp_path / "table"), read_table(spark, small_dir, "stat_records"))
