@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark.sql import functions as F
 
 from hsledger.operators.upsert import merge_by_month
-from hsledger.plans import deliveries, reconciliation, record_audits
+from hsledger.plans import backfill, deliveries, reconciliation, record_audits
 from hsledger.sources.tables import checkpoint_base, read_table
 
 
@@ -44,3 +45,10 @@ def test_merge_by_month_stores_no_table_on_the_way(spark, small_dir, tmp_path):
     before = set(os.listdir(checkpoint_base(spark)))
     merge_by_month(spark, str(tmp_path / "table"), read_table(spark, small_dir, "stat_records"))
     assert set(os.listdir(checkpoint_base(spark))) == before
+
+
+def test_publication_merges_only_records_that_trade_uses(spark, small_dir, tmp_path, monkeypatch):
+    merged, merge = [], backfill.merge_latest
+    monkeypatch.setattr(backfill, "merge_latest", lambda target, incoming: merged.extend(filter(None, (target, incoming))) or merge(target, incoming))
+    backfill.publish_trade_csv(spark, small_dir, str(tmp_path / "months"))
+    assert merged and all(rows.where(F.coalesce(F.length("cat01_code"), F.lit(0)) != 9).isEmpty() for rows in merged)
