@@ -21,7 +21,8 @@ many are sketched again with more and fuller segments, which only near copies
 share. Where even these are hot, texts are compared with one member of each
 segment. Every round takes other segments, until one adds links for less than a
 hundredth of the texts. That joins large groups cheaply. Links still missing between these texts are then
-found by an exact join on the shingles that different groups share.
+found by an exact join on the shingles that different groups share. There, sets
+are told apart by where they differ from one central set, not by what they all have.
 
 Before the sets of a pair are brought together, their *parity bits* are
 compared: 512 bits, each telling whether an odd number of shingles fell on it. A
@@ -272,29 +273,73 @@ def _link_hot(members: DataFrame, links: DataFrame, sets: DataFrame, percent: in
 
 
 def _links_between(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Every link (a, b) between similar ``sets`` of different ``groups`` (node, group).
+    """Links (a, b) that connect all ``groups`` (node, group) with similar ``sets`` between them.
 
     Similar sets of two groups share ``percent`` of the larger one, all of it
     shingles that are in several groups. A set with fewer of these has no such
     link. Of the others, two similar sets must share one of their rarest: as
-    many as a set can lack of its shared shingles, and one more.
+    many as a set can lack of its shared shingles, and one more. All sets with
+    such a shingle are compared with one of them, their center.
     """
     grouped = sets.join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"), "brief.size", "shingles")
     words = _stored(grouped.select("node", "group", "size", F.explode("shingles").alias("shingle")))
     common = words.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.count("*").alias("n")).where("first < last")
-    needed = F.ceil(F.col("size") * percent / 100).cast("int")
-    rare = (
-        words.join(common.select("shingle", "n"), "shingle")
-        .groupBy("node", "group", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
-        .where(F.size("found") >= needed)
-        .select("node", "group", "size", F.explode(F.slice("found", F.lit(1), F.size("found") - needed + 1)).alias("rare"))
+    needed = F.ceil(F.col("size") * percent / 100)
+    rare = _stored(_rarest(words.join(common.select("shingle", "n"), "shingle"), ["node", "group", "size"], "shingle", needed))
+    # The set with the fewest shingles of its own, and the most common ones, is nearest to what all have in common.
+    center = F.min_by(F.struct("node", "group"), F.struct(F.col("size") - F.col("found"), -F.col("total"), "node")).alias("center")
+    centers = rare.groupBy("shingle").agg(center, F.min("group").alias("first"), F.max("group").alias("last")).where("first < last")
+    near = rare.join(centers.select("shingle", "center"), "shingle").select("node", "group", "center").distinct()
+    return _links_around(near, sets, percent)
+
+
+def _rarest(words: DataFrame, owner: list[str], word: str, needed: Column) -> DataFrame:
+    """The rarest words (by ``n``) of every owner, one of which any other with ``needed`` of its words has too.
+
+    Beside them stand the number of all words ``found`` for the owner and the ``total`` of their ``n``.
+    """
+    listed = words.groupBy(*owner).agg(F.sort_array(F.collect_list(F.struct("n", word))).alias("words"), F.sum("n").alias("total"))
+    spare = (F.size("words") - needed).cast("int")
+    rarest = listed.where(spare >= 0).select(*owner, "total", F.size("words").alias("found"), F.explode(F.slice("words", F.lit(1), spare + 1)).alias("rare"))
+    return rarest.select(*owner, "found", "total", f"rare.{word}")
+
+
+def _links_around(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between similar sets of different groups that have a center in common, or by way of it.
+
+    ``near`` holds (node, group, center). Sets similar to their center are linked
+    to it. In any other pair one set is *far*, not similar to the center. Where
+    it is similar to a second set, both differ from the center in the same
+    shingles: more than about half of those in which the second set does. Copies
+    changed in places of their own have no such partner, however many they are.
+    """
+    apart = 100 - percent
+    one = sets.select("node", "shingles")
+    around = one.toDF("center", "around")
+    both = near.select("node", "group", F.col("center.node").alias("center"), F.col("center.group").alias("center_group")).join(one, "node").join(around, "center")
+    compared = _stored(
+        both.select(
+            "center", "center_group", "node", "group", F.size("shingles").alias("size"), F.size("around").alias("center_size"),
+            F.concat(F.array_except("shingles", "around"), F.array_except("around", "shingles")).alias("differing"),
+        ).withColumn("far", F.size("differing") * (100 + percent) > (F.col("size") + F.col("center_size")) * apart)
+    )
+    links = compared.where("NOT far AND group != center_group").select(F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b"))
+    # Similar sets differ in at most a part of either; what a set differs in beyond that, the other one does too.
+    differing = F.size("differing")
+    with_any = F.greatest(F.lit(1), F.ceil((differing * percent - F.col("size") * apart) / percent))
+    with_far = F.floor((differing * (100 + percent) + (F.col("center_size") - F.col("size")) * apart) / (2 * (100 + percent))) + 1
+    words = _stored(compared.select("center", "node", "group", "far", with_any.alias("with_any"), F.greatest(with_any, with_far).alias("with_far"), F.explode("differing").alias("word")))
+    common = words.groupBy("center", "word").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.count_if("far").alias("n")).where("first < last AND n > 0")
+    words = _stored(words.join(common.select("center", "word", "n"), ["center", "word"]))
+    far, other = (
+        _rarest(some, ["center", "node", "group", needed], "word", F.col(needed))
+        .join(sets.select("node", "brief"), "node")
+        .select("center", "word", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "group", "brief")))
+        for x, some, needed in (("a", words.where("far"), "with_any"), ("b", words, "with_far"))
     )
-    rare = _stored(rare.select("node", "group", "rare.shingle").join(sets.select("node", "brief"), "node"))
-    one, other = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "group", "brief"))) for x in "ab")
-    different = (F.col("group_a") < F.col("group_b")) & _may_be_similar("brief_a", "brief_b", percent)
-    pairs = one.join(other, "shingle").where(different).select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-    return _verified(pairs, sets, percent)
+    different = (F.col("group_a") != F.col("group_b")) & _may_be_similar("brief_a", "brief_b", percent)
+    pairs = far.join(other, ["center", "word"]).where(different).select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+    return links.union(_verified(pairs, sets, percent)).distinct()
 
 
 def similar_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = 75) -> DataFrame:

@@ -238,6 +238,32 @@ def test_languages_of_held_out_and_mixed_texts():
     assert not len(mixed[1]) and not len(mixed[2])
 
 
+def test_loosely_changed_copies_are_compared_with_few_others(spark, monkeypatch):
+    """Texts made up for the test: copies of one text, changed lightly (one group) or too much to be similar to these."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(400)]
+
+    def changed(words, places, tag):
+        return [f"{tag}x{i}" if i in places else word for i, word in enumerate(words)]
+
+    light = [base] + [changed(base, set(rng.sample(range(5, 395), 3)), f"a{k}") for k in range(40)]
+    places = [rng.sample(range(5, 395, 6), 13) for _ in range(30)]
+    heavy = [changed(base, set(chosen), f"b{k}") for k, chosen in enumerate(places)]
+    # Half as many of the first heavy copy's changes: similar to both it and the light copies.
+    light.append(changed(base, set(places[0][:6]), "b0"))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(light + heavy)], "id long, text string")
+    rows = jaccard_join.sketched(docs).select("id", "node").join(docs, "id").localCheckpoint()
+    node = {r.id: r.node for r in rows.collect()}
+    sets = jaccard_join._sets(rows.select("node", "text")).localCheckpoint()
+    groups = spark.createDataFrame([(node[i], min(node[k] for k in range(len(light)))) for i in range(len(light))], "node long, group long")
+    compared, verified = [], jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    links = {frozenset((r.a, r.b)) for r in jaccard_join._links_between(sets, groups, 75).collect()}
+    heavy_nodes = {node[i] for i in range(len(light), len(light) + len(heavy))}
+    assert {n for link in links for n in link} & heavy_nodes == {node[len(light)]}
+    assert sum(compared) < len(heavy)
+
+
 def test_copies_do_not_crowd_the_language_sample(spark):
     # Invented texts: three of one language in many copies, three of another once each.
     rows = [(f"copied {i % 3}", "xa") for i in range(900)] + [(f"single {i}", "xb") for i in range(3)]
