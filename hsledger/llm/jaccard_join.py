@@ -254,17 +254,19 @@ def _link_hot(members: DataFrame, links: DataFrame, sets: DataFrame, percent: in
     while not sets.isEmpty():
         groups = components(links).withColumnRenamed("component", "group")
         taken = members.where(F.pmod("key", F.lit(ROUNDS)) == turn % ROUNDS)
-        known = taken.join(sets.select("node", "brief"), "node").join(groups, "node", "left").select("key", "node", "brief", F.coalesce("group", "node").alias("group"))
+        labelled = sets.select("node").join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"))
+        # Stored because it is read twice: for the member of each key to compare with, and for all others.
+        known = _stored(taken.join(labelled, "node").select("key", "node", "group"))
         # The first round compares with few nodes, which connects near copies; later ones with another node for each key.
         order = F.xxhash64("node", F.col("key") if turn else F.lit(0), F.lit(turn))
-        one = known.groupBy("key").agg(F.min_by(F.struct("node", "group", "brief"), order).alias("one"))
+        one = known.groupBy("key").agg(F.min_by(F.struct("node", "group"), order).alias("one"))
         pairs = (
             known.join(one, "key")
-            .where((F.col("group") != F.col("one.group")) & _may_be_similar("brief", "one.brief", percent))
+            .where(F.col("group") != F.col("one.group"))
             .select(F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b"))
             .distinct()
         )
-        new = _stored(_verified(pairs, sets, percent))
+        new = _stored(_verified(_likely(pairs, sets, percent), sets, percent))
         links, turn = _stored(links.union(new)), turn + 1
         if turn > 1 and new.count() <= few:
             groups = components(links).withColumnRenamed("component", "group")

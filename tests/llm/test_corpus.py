@@ -226,6 +226,21 @@ def test_every_similar_pair_behind_one_common_key_is_linked(spark):
     assert {tuple(r) for r in links.collect()} == {(2 * i, 2 * i + 1) for i in range(20)}
 
 
+def test_members_of_common_keys_are_joined_once_a_round(spark, monkeypatch):
+    # Forty different sets behind one common key.
+    sets = [(i, [10 * i + n for n in range(8)]) for i in range(40)]
+    bits = jaccard_join.parity_bits(np.full(40, 8), np.array([s for _, one in sets for s in one], np.uint64)).view(np.int64).reshape(40, -1).tolist()
+    table = spark.createDataFrame([(*one, (8, b)) for one, b in zip(sets, bits)], "node long, shingles array<long>, brief struct<size: long, bits: array<long>>")
+    members = spark.createDataFrame([(0, node) for node, _ in sets], "key long, node long")
+    links = spark.createDataFrame([], "a long, b long")
+    plans, rounds, stored, verified = [], [], jaccard_join._stored, jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    monkeypatch.setattr(jaccard_join, "_verified", lambda *args: rounds.append(1) or verified(*args))
+    monkeypatch.setattr(jaccard_join, "_links_between", lambda *args: links)
+    assert jaccard_join._link_hot(members, links, table, 75).count() == 0
+    assert sum(len(re.findall(r"Join \[node#\d+L\], \[node#\d+L\], Inner", plan)) for plan in plans) == len(rounds) > 0
+
+
 def test_languages_of_held_out_and_mixed_texts():
     rng = random.Random(1)
     # Two invented languages with syllables of their own.
